@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeflow.plans import enrichment
+from stakeflow.plans import approx, enrichment, extraction, funds, holdings, investors, portfolio, rounds
 from stakeflow.session import job_dir
 from stakeflow.sources import org_feed as orgs
 from stakeflow.sources import tables
@@ -53,3 +53,260 @@ def enrich_portfolio(spark: SparkSession, data_dir: str, output_root: str | None
 def enrich_portfolio_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrichment with every clean-up option on."""
     return enriched_portfolio(spark, data_dir, enrichment.CLEAN)
+
+
+# -- organisation profiles -------------------------------------------------
+
+def dedup_org_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per exact company name with a fixed tie-break and line count."""
+    return portfolio.dedup_org_profiles(load_org_profiles(spark, data_dir))
+
+
+def org_profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled share of each profile field over deduplicated profiles."""
+    return portfolio.org_profile_completeness(load_org_profiles(spark, data_dir))
+
+
+def employee_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio companies by employee band of their profile."""
+    return portfolio.employee_band_distribution(tables.staged_holdings(spark, data_dir),
+                                                load_org_profiles(spark, data_dir))
+
+
+def funding_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile funding totals against the sums of portfolio companies' rounds."""
+    return portfolio.funding_total_reconciliation(tables.staged_holdings(spark, data_dir),
+                                                  load_org_profiles(spark, data_dir),
+                                                  tables.funding_rounds(spark, data_dir))
+
+
+# -- round feed -----------------------------------------------------------
+
+def dedup_funding_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per round_id with the number of copies delivered."""
+    return rounds.dedup_funding_rounds(tables.funding_rounds(spark, data_dir))
+
+
+def company_round_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered round history per company name."""
+    return rounds.company_round_history(tables.funding_rounds(spark, data_dir))
+
+
+def company_funding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds, total raised, first and last announcement per company name."""
+    return rounds.company_funding_totals(tables.funding_rounds(spark, data_dir))
+
+
+def funding_by_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funding per announcement year and round type."""
+    return rounds.funding_by_year_type(tables.funding_rounds(spark, data_dir))
+
+
+def round_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since each company's previous round."""
+    return rounds.round_gaps(tables.funding_rounds(spark, data_dir))
+
+
+def cumulative_company_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total raised per company in round order."""
+    return rounds.cumulative_company_funding(tables.funding_rounds(spark, data_dir))
+
+
+def investor_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds whose stated investor count disagrees with the names listed."""
+    return rounds.investor_count_check(tables.funding_rounds(spark, data_dir))
+
+
+def ingestion_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed volume per UTC arrival day: rows, new rounds, re-deliveries, late rows."""
+    return rounds.ingestion_volume_daily(tables.funding_rounds(spark, data_dir))
+
+
+def orphan_round_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed companies never held by the firm."""
+    return rounds.orphan_round_companies(tables.funding_rounds(spark, data_dir),
+                                         tables.staged_holdings(spark, data_dir))
+
+
+# -- investors ------------------------------------------------------------
+
+def top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 investors in most rounds."""
+    return investors.top_investors(tables.funding_rounds(spark, data_dir))
+
+
+def co_investor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investor pairs sharing at least five rounds."""
+    return investors.co_investor_pairs(tables.funding_rounds(spark, data_dir))
+
+
+def investor_portfolio_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio companies and rounds per investor."""
+    return investors.investor_portfolio_reach(tables.funding_rounds(spark, data_dir),
+                                              tables.staged_holdings(spark, data_dir))
+
+
+def investor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the co-investment network."""
+    return investors.investor_components(tables.funding_rounds(spark, data_dir))
+
+
+def investor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank over the weighted co-investment network."""
+    return investors.investor_pagerank(tables.funding_rounds(spark, data_dir))
+
+
+def approx_distinct_investors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct investors per announcement year."""
+    return approx.approx_distinct_investors_by_year(tables.funding_rounds(spark, data_dir))
+
+
+def approx_round_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate round-size quantiles per round type."""
+    return approx.approx_round_size_quantiles(tables.funding_rounds(spark, data_dir))
+
+
+def approx_heavy_investors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investors behind at least 0.5% of rounds, with estimated counts."""
+    return approx.approx_heavy_investors(tables.funding_rounds(spark, data_dir))
+
+
+# -- holdings crawls ------------------------------------------------------
+
+def duplicate_holding_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-crawl holding keys listed more than once."""
+    return holdings.duplicate_holding_keys(tables.staged_holdings(spark, data_dir))
+
+
+def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding period in months of each divested holding."""
+    return holdings.holding_periods(tables.staged_holdings(spark, data_dir))
+
+
+def yearly_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and exits per calendar year."""
+    return holdings.yearly_entries_exits(tables.staged_holdings(spark, data_dir))
+
+
+def sdg_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current companies per sustainability goal tag."""
+    return holdings.sdg_tag_counts(tables.staged_holdings(spark, data_dir))
+
+
+def sector_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current companies by sector and country with subtotals."""
+    return holdings.sector_country_rollup(tables.staged_holdings(spark, data_dir))
+
+
+def fund_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund: current and divested companies, mean holding period, status."""
+    return holdings.fund_portfolio_summary(tables.staged_holdings(spark, data_dir),
+                                           tables.staged_funds(spark, data_dir))
+
+
+def validate_staged_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-crawl rows breaking the required columns and formats."""
+    return holdings.validate_staged_holdings(tables.staged_holdings(spark, data_dir))
+
+
+def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity spells of holdings across crawls."""
+    return holdings.holdings_history(tables.staged_holdings(spark, data_dir))
+
+
+def upsert_holdings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings snapshot after merging every crawl in order."""
+    return holdings.upsert_holdings_snapshot(tables.staged_holdings(spark, data_dir))
+
+
+def listing_changes_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings added, removed and exited between consecutive crawls."""
+    return holdings.listing_changes_between_crawls(tables.staged_holdings(spark, data_dir))
+
+
+def parse_fund_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency and amount in millions of the latest fund list's sizes."""
+    return funds.parse_fund_sizes(tables.staged_funds(spark, data_dir))
+
+
+# -- holdings with rounds and profiles ------------------------------------
+
+def rounds_around_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds before entry, during the holding and after exit."""
+    return portfolio.rounds_around_entry(tables.staged_holdings(spark, data_dir),
+                                         tables.funding_rounds(spark, data_dir))
+
+
+def last_round_before_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holding's latest round on or before entry."""
+    return portfolio.last_round_before_entry(tables.staged_holdings(spark, data_dir),
+                                             tables.funding_rounds(spark, data_dir))
+
+
+def name_mismatch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding names that match the feed only after normalising."""
+    return portfolio.name_mismatch_candidates(tables.staged_holdings(spark, data_dir),
+                                              tables.funding_rounds(spark, data_dir))
+
+
+def company_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company name variants grouped into entities."""
+    return portfolio.company_entity_resolution(tables.staged_holdings(spark, data_dir),
+                                               tables.funding_rounds(spark, data_dir),
+                                               load_org_profiles(spark, data_dir))
+
+
+def investment_type_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-type counts of each fund's portfolio companies."""
+    return portfolio.investment_type_by_fund(tables.staged_holdings(spark, data_dir),
+                                             tables.funding_rounds(spark, data_dir))
+
+
+def round_size_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round size statistics per portfolio sector."""
+    return portfolio.round_size_by_sector(tables.staged_holdings(spark, data_dir),
+                                          tables.funding_rounds(spark, data_dir))
+
+
+# -- listing pages --------------------------------------------------------
+
+def route_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed fetches with the fetch each URL uses."""
+    return extraction.route_listing_pages(tables.listing_pages(spark, data_dir))
+
+
+def listing_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table rows of each selected page with their cell counts."""
+    return extraction.listing_table_rows(tables.listing_pages(spark, data_dir))
+
+
+def extract_current_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current holdings from the current-portfolio pages."""
+    return extraction.extract_current_holdings(tables.listing_pages(spark, data_dir))
+
+
+def extract_divestments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divested holdings from the divestment pages."""
+    return extraction.extract_divestments(tables.listing_pages(spark, data_dir))
+
+
+def extract_active_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active funds from the active-funds page."""
+    return extraction.extract_active_funds(tables.listing_pages(spark, data_dir))
+
+
+def extraction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected pages rejected by extraction, with first failing row and reason."""
+    return extraction.extraction_quarantine(tables.listing_pages(spark, data_dir))
+
+
+def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch counts, failures and latest status per URL."""
+    return extraction.page_fetch_health(tables.listing_pages(spark, data_dir))
+
+
+def staged_vs_extracted_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest staged holdings against freshly extracted ones."""
+    from stakeflow.plans.common import latest_crawl
+    return extraction.staged_vs_extracted_diff(latest_crawl(tables.staged_holdings(spark, data_dir)),
+                                               tables.listing_pages(spark, data_dir))

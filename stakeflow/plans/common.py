@@ -54,7 +54,7 @@ def distinct_rounds(funding_rounds: DataFrame, columns=None) -> DataFrame:
     sort; the shuffle is keyed by the whole row, which spreads a hot company
     across all partitions.
     """
-    cols = list(columns) if columns else funding_rounds.columns
+    cols = list(columns) if columns is not None else funding_rounds.columns
     if "round_id" not in cols:
         cols = ["round_id"] + cols
     return funding_rounds.select(*cols).distinct()
