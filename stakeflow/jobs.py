@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeflow.plans import approx, enrichment, extraction, funds, holdings, investors, portfolio, rounds
-from stakeflow.session import job_dir
+from stakeflow.plans import (approx, enrichment, extraction, funds, holdings, investors, learning, portfolio,
+                            rounds, staging)
+from stakeflow.session import job_dir, run_id
 from stakeflow.sources import org_feed as orgs
 from stakeflow.sources import tables
 from stakeflow.sources.sinks import publish, read_published
@@ -310,3 +311,131 @@ def staged_vs_extracted_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     from stakeflow.plans.common import latest_crawl
     return extraction.staged_vs_extracted_diff(latest_crawl(tables.staged_holdings(spark, data_dir)),
                                                tables.listing_pages(spark, data_dir))
+
+
+# -- enrichment runs that write ------------------------------------------
+
+def portfolio_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run checks over the enrichment: rows, unmatched joins, nested round sums."""
+    from pyspark.sql import functions as F
+    from stakeflow.plans.common import latest_funds
+    fr = tables.funding_rounds(spark, data_dir)
+    round_names = fr.select("company_name").where(F.col("company_name").isNotNull()).distinct()
+    org_names = (load_org_profiles(spark, data_dir).select("company_name")
+                 .where(F.col("company_name").isNotNull()).distinct())
+    fund_names = latest_funds(tables.staged_funds(spark, data_dir)).select("fund").distinct()
+    return enrichment.control_totals(enriched_portfolio(spark, data_dir), round_names, org_names, fund_names)
+
+
+def export_portfolio_formats(spark: SparkSession, data_dir: str, formats=("json", "orc"),
+                             output_root: str | None = None) -> DataFrame:
+    """Write the enrichment as JSON lines and ORC; return the JSON rows read back.
+
+    Each format goes to its own folder, published as a whole.  Reading back
+    uses the enrichment column types, so nulls, nested lists, dates and
+    decimals come back exactly.
+    """
+    root = output_root or job_dir(spark, "export_portfolio_formats")
+    enriched = enrichment.ordered_for_write(enriched_portfolio(spark, data_dir)).persist()
+    try:
+        for fmt in formats:
+            publish(enriched, f"{root}/{fmt}", fmt=fmt)
+    finally:
+        enriched.unpersist()
+    return read_published(spark, f"{root}/{formats[0]}", fmt=formats[0], schema=enrichment.OUTPUT_DDL)
+
+
+def stage_extracted_records(spark: SparkSession, data_dir: str, staging_root: str | None = None) -> DataFrame:
+    """Stage extracted current, divested and fund records as JSON lines; return them.
+
+    A dataset's staging folder is replaced only when its pages could be
+    extracted (at least one page of that kind was fetched successfully).
+    """
+    root = staging_root or job_dir(spark, "staging")
+    staging.stage_records(tables.listing_pages(spark, data_dir), root)
+    return staging.staged_view(spark, root)
+
+
+def refresh_portfolio(spark: SparkSession, data_dir: str, reuse_staged: bool = False,
+                      output_root: str | None = None, staging_root: str | None = None) -> DataFrame:
+    """Full run: extract and stage (unless reusing staging), enrich, publish, return rows.
+
+    Quarantined pages are written beside the output for review.
+    """
+    root = output_root or job_dir(spark, "refresh_portfolio")
+    stage_root = staging_root or job_dir(spark, "staging")
+    pages = tables.listing_pages(spark, data_dir)
+    if not reuse_staged:
+        staging.stage_records(pages, stage_root)
+        publish(extraction.extraction_quarantine(pages), f"{root}/quarantine")
+    holdings_rows, fund_rows = staging.staged_inputs(spark, stage_root)
+    enriched = enrichment.enrich(holdings_rows,
+                                 tables.funding_rounds(spark, data_dir).select(
+                                     "company_name", *enrichment.ROUND_FIELDS),
+                                 load_org_profiles(spark, data_dir), fund_rows)
+    publish(enrichment.ordered_for_write(enriched), f"{root}/output")
+    return read_published(spark, f"{root}/output")
+
+
+def upsert_enriched_portfolio(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01",
+                              table_root: str | None = None, buckets: int = 64) -> DataFrame:
+    """Build the enriched table from rounds ingested before ``cutoff``, then merge the rest.
+
+    The table is partitioned by a hash bucket of company_name.  The merge
+    recomputes only keys whose company received new rounds and overwrites
+    only the buckets holding them (dynamic partition overwrite).
+    """
+    from pyspark.sql import functions as F
+    from stakeflow.plans.common import holding_key_rows, latest_holdings
+    root = table_root or f"{job_dir(spark, 'upsert_enriched_portfolio')}/{run_id()}"
+    fr = tables.funding_rounds(spark, data_dir)
+    cut = F.to_timestamp(F.lit(cutoff))
+    first = fr.where(F.col("ingested_at") < cut)
+    second = fr.where(F.col("ingested_at") >= cut)
+    sh, orgs_df, sf = (tables.staged_holdings(spark, data_dir), load_org_profiles(spark, data_dir),
+                       tables.staged_funds(spark, data_dir))
+    bucket = F.pmod(F.xxhash64("company_name"), F.lit(buckets))
+    initial = enrichment.enrich_latest(sh, first, orgs_df, sf).withColumn("bucket", bucket)
+    initial.write.mode("overwrite").partitionBy("bucket").parquet(root)
+
+    table = spark.read.parquet(root)
+    counts = holding_key_rows(latest_holdings(sh).drop("listing"), payload=(), count_as="_n")
+    updated = enrichment.merge_new_rounds(
+        table.drop("bucket"), counts, second.select("company_name", *enrichment.ROUND_FIELDS),
+        first.select("company_name")).withColumn("bucket", bucket)
+    touched = updated.select("bucket").distinct()
+    upd_keys = updated.select(F.col("company_name").alias("_uc"), F.col("fund").alias("_uf"),
+                              F.lit(True).alias("_u"))
+    in_touched = table.join(touched, "bucket", "left_semi")
+    kept = (in_touched.join(upd_keys, in_touched.company_name.eqNullSafe(upd_keys._uc)
+                            & in_touched.fund.eqNullSafe(upd_keys._uf), "left")
+            .where(F.col("_u").isNull()).drop("_uc", "_uf", "_u"))
+    rewritten = kept.unionByName(updated).checkpoint(eager=True)
+    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(root))
+    return spark.read.parquet(root).drop("bucket")
+
+
+# -- models and similarity ------------------------------------------------
+
+def near_duplicate_org_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile lines whose descriptions are near copies (Jaccard of word 3-shingles)."""
+    return learning.near_duplicate_org_descriptions(load_org_profiles(spark, data_dir))
+
+
+def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector predicted from profile text, trained on portfolio companies."""
+    return learning.sector_classifier(tables.staged_holdings(spark, data_dir),
+                                      load_org_profiles(spark, data_dir))
+
+
+def round_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted raised amount for rounds without one."""
+    return learning.round_amount_imputation(tables.funding_rounds(spark, data_dir),
+                                            load_org_profiles(spark, data_dir))
+
+
+def exit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each current holding is divested by the next crawl."""
+    return learning.exit_prediction(tables.staged_holdings(spark, data_dir),
+                                    tables.funding_rounds(spark, data_dir))

@@ -26,6 +26,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "stakeflow",
                   shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app_name)
@@ -36,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "stakeflow",
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

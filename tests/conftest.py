@@ -20,7 +20,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="stakeflow-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="stakeflow-tests", shuffle_partitions=8, driver_memory="8g")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
