@@ -56,15 +56,15 @@ class _Field:
     @property
     def present(self) -> Column:
         """Present and not JSON null."""
-        return self.value.isNotNull() & ~F.is_variant_null(self.value)
+        return F.coalesce(self.value.isNotNull() & ~F.is_variant_null(self.value), F.lit(False))
 
     @property
     def is_string(self) -> Column:
-        return self.kind == "STRING"
+        return F.coalesce(self.kind == "STRING", F.lit(False))
 
     @property
     def is_number(self) -> Column:
-        return self.kind.rlike(_NUMBER_TYPES)
+        return F.coalesce(self.kind.rlike(_NUMBER_TYPES), F.lit(False))
 
     @property
     def string(self) -> Column:
