@@ -16,30 +16,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(memberships: DataFrame, item: str = "item", group: str = "group",
-                         max_iterations: int = 100) -> DataFrame:
-    """Label each item with the smallest item of its connected component.
+def _nearest(links: DataFrame) -> DataFrame:
+    """Per node, the smallest of itself and its neighbours: (src, low)."""
+    return links.groupBy("src").agg(F.min("dst").alias("low")).select(
+        "src", F.least("src", "low").alias("low"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
-    Min-label propagation over the bipartite graph: a group takes the
-    smallest label among its items, then each item takes the smallest label
-    among its groups.  Stops when no label changes.  An item alone in all
-    its groups keeps its own name.  Returns (item, component).
+
+def link_components(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node of a link table with the smallest node it can reach.
+
+    Alternates two steps until the links no longer change.  First each node
+    hands its larger neighbours to its smallest neighbour, then it hands over
+    its smaller ones.  Every pass shortens chains by a constant factor, so a
+    path of n nodes needs about log n passes and no pass limit is set.  The
+    minimum is combined before the shuffle, and the join back can be split
+    by adaptive execution, so one node may have any number of links.
+    Returns (node, component); links with a null end are ignored.
     """
-    edges = (memberships.select(F.col(item).alias("item"), F.col(group).alias("group"))
+    kept = links.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull())
+    nodes = _both_ways(kept).select(F.col("src").alias("node")).distinct()
+    links = (kept.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
              .distinct().checkpoint(eager=True))
-    labels = edges.select("item").distinct().withColumn("label", F.col("item"))
-    for _ in range(max_iterations):
-        group_label = (edges.join(labels, "item")
-                       .groupBy("group").agg(F.min("label").alias("glabel")))
-        new = (edges.join(group_label, "group")
-               .groupBy("item").agg(F.min("glabel").alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "item")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)).alias("n"),
+                          F.bit_xor(F.xxhash64("src", "dst")).alias("mark")).first()
+        if state == before or state["n"] == 0:
             break
-    return labels.select(F.col("item"), F.col("label").alias("component"))
+        before = state
+        both = _both_ways(links)
+        large = (both.join(_nearest(both), "src").where(F.col("dst") > F.col("src"))
+                 .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+        lows = _nearest(large)
+        links = (large.join(lows, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                 .unionByName(lows.select("src", F.col("low").alias("dst")))
+                 .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
+    return (nodes.join(links.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
+
+
+def connected_components(memberships: DataFrame, item: str = "item", group: str = "group") -> DataFrame:
+    """Label each item with the smallest item of its connected component.
+
+    Each group links its items to its smallest item, which keeps them
+    connected with one link per membership.  An item alone in all its groups
+    keeps its own name.  Returns (item, component).
+    """
+    edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("group"))
+    heads = edges.groupBy("group").agg(F.min("item").alias("head"))
+    links = edges.join(heads, edges["group"].eqNullSafe(heads["group"])).select("item", "head")
+    return (link_components(links, "item", "head")
+            .withColumnRenamed("node", "item"))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
@@ -49,8 +82,7 @@ def with_component_size(components: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(memberships: DataFrame, item: str = "item", group: str = "group",
-                      damping: float = 0.85, tol: float = 1e-10,
-                      max_iterations: int = 200) -> DataFrame:
+                      damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank on the co-membership graph weighted by shared groups.
 
     Edge weight w(a, b) = groups holding both a and b.  Without building
@@ -58,7 +90,8 @@ def weighted_pagerank(memberships: DataFrame, item: str = "item", group: str = "
     items, the weighted in-flow of v is the sum over its groups of
     S(g) - x(v), and W(u) = sum over its groups of (group size - 1).  Items
     with W = 0 are dangling; their rank is spread evenly.  Iterates until the
-    L1 change is below ``tol``.  Returns (item, rank), ranks summing to 1.
+    L1 change is below ``tol``; each step shrinks the change by ``damping``, so
+    that point is always reached.  Returns (item, rank), ranks summing to 1.
     """
     edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("group")).distinct()
     gsize = edges.groupBy("group").agg(F.count(F.lit(1)).alias("gsize"))
@@ -72,7 +105,7 @@ def weighted_pagerank(memberships: DataFrame, item: str = "item", group: str = "
         return degree.select("item", F.lit(0.0).alias("rank"))
     ranks = degree.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = stats["d"] / n
-    for _ in range(max_iterations):
+    while True:
         x = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
         xs = ranks.select("item", x.alias("x"))
         s = edges.join(xs, "item").groupBy("group").agg(F.sum("x").alias("S"))
