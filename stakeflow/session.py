@@ -2,12 +2,14 @@
 
 Jobs that write files (published outputs, staging folders, checkpoints,
 streaming state) put them under one shared folder that every executor can
-reach.  On a cluster that folder is the one named by ``spark.checkpoint.dir``;
-the library never falls back to a machine-local temporary folder.
+reach.  That folder is the one named by ``spark.checkpoint.dir``; only sessions
+that run on one machine may leave it unset.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,19 +53,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Read from the session: the SparkContext checkpoint directory if one was
-    set, else ``spark.checkpoint.dir``.  Raises when neither is set, because
-    a job that writes must not guess a machine-local location.
+    set, else ``spark.checkpoint.dir``.  Where neither is set, a session with a
+    local master gets a new folder under the system's temporary one, since all
+    its tasks run on this machine.  On a cluster that is an error.
     """
-    jsc_dir = spark.sparkContext.getCheckpointDir()
-    if jsc_dir:
-        return jsc_dir.rstrip("/")
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder shared by all "
-        "executors (for example an HDFS or object-store path)")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+            folder = tempfile.mkdtemp(prefix="run-")
+        if not folder:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all "
+                "executors (for example an HDFS or object-store path)")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeflow.session import shared_dir
+
 # The five tables the jobs read, by file name without extension.
 LISTING_PAGES = "listing_pages"
 STAGED_HOLDINGS = "staged_holdings"
@@ -23,6 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table; also makes sure that jobs on it can checkpoint."""
+    shared_dir(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
