@@ -11,9 +11,11 @@ Pair counts stay bounded in three steps:
 
 * documents with equal shingle sets are one before any band is formed;
 * within a shared band only star-shaped edges, from one hub to the others, are
-  compared, and documents already in one component are not compared again;
-* a band whose documents are still apart gets more hubs, twice as many in each
-  pass, until every pair of it is either connected or compared.
+  compared.  The first hub is the document that shares bands with the most
+  others, which is the one that the rest of a family was copied from;
+* bands whose documents are still apart get other hubs, pass after pass, until
+  a pass connects nothing more.  Documents that are already connected are not
+  compared again.
 
 Each candidate pair is confirmed on the full shingle sets.
 """
@@ -120,9 +122,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reps = same.select(F.col("rep").alias("id"), "key_a", "key_b", "n")
     members = (usable.join(reps, ["id", "key_a", "key_b", "n"], "left_semi")
                .select("id", "n", F.explode("bands").alias("band")).distinct())
-    crowded = (members.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))
-               .where("size > 1"))
+    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(crowded, "band").checkpoint(eager=True)
+    fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
+    members = members.join(fame, "id").drop("size").checkpoint(eager=True)
 
     wanted = members.select("id").distinct()
     sets = (texts.join(wanted, "id", "left_semi")
@@ -136,44 +139,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
                 .select("a", "b"))
 
-    def candidates(found: DataFrame) -> DataFrame:
-        """Distinct pairs whose sizes allow the similarity."""
-        return (found.where("a != b")
-                .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-    sizes = members.select(F.col("id").alias("first"), F.col("n").alias("na")).distinct()
-    stars = members.select("first", F.col("id").alias("b"), F.col("n").alias("nb")).distinct().join(sizes, "first")
-    compared = candidates(stars.withColumnRenamed("first", "a")).checkpoint(eager=True)
-    links = confirmed(compared).checkpoint(eager=True)
-
-    hubs, tried = 1, 0
+    def stars(placed: DataFrame, *ranks) -> DataFrame:
+        """Edges from the first document of each band, by each ranking, to those not connected with it."""
+        hubs = placed.groupBy("band").agg(*(
+            F.min(F.struct(rank.alias("rank"), "id", "n", "component")).alias(f"hub_{i}") for i, rank in enumerate(ranks)))
+        edges = (placed.join(hubs, "band")
+                 .select("id", "n", "component", F.explode(F.array(*(f"hub_{i}" for i in range(len(ranks))))).alias("hub"))
+                 .where("component != hub.component")
+                 .where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
+        return edges.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+
+    placed = members.withColumn("component", F.col("id"))
+    links = confirmed(stars(placed, -F.col("fame"))).checkpoint(eager=True)
+    draw = 0
     while True:
         components = link_components(links, "a", "b").checkpoint(eager=True)
-        degree = (links.select(F.explode(F.array("a", "b")).alias("id"))
-                  .groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
         placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
-                  .join(degree, "id", "left")
-                  .select("band", "id", "n", "size", F.coalesce("component", "id").alias("component"),
-                          F.coalesce("degree", F.lit(0)).alias("degree")))
-        apart = (placed.groupBy("band")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                      F.max_by("id", F.struct("degree", "id")).alias("centre"))
-                 .where("low != high").select("band", "centre"))
-        open_bands = placed.join(apart, "band").checkpoint(eager=True)
-        largest = open_bands.agg(F.max("size")).first()[0]
-        if largest is None or tried >= largest:
+                  .withColumn("component", F.coalesce("component", "id")))
+        # One ranking is the same for all bands, so that long rows of copies meet; the other differs by band.
+        new = confirmed(stars(placed, F.xxhash64("id", F.lit(draw)), F.xxhash64("id", "band", F.lit(draw)))
+                        ).checkpoint(eager=True)
+        if new.isEmpty():
             break
-        # A document is a hub of a band by its own fixed draw, so that the expected number of hubs is `hubs`.
-        draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
-        chosen = (open_bands.where((F.col("id") == F.col("centre")) | (draw * F.col("size") < hubs))
-                  .select("band", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca")))
-        fresh = (candidates(open_bands.select("band", F.col("id").alias("b"), F.col("n").alias("nb"), "component")
-                            .join(chosen, "band").where("component != ca"))
-                 .join(compared, ["a", "b"], "left_anti").checkpoint(eager=True))
-        links = links.unionByName(confirmed(fresh)).checkpoint(eager=True)
-        compared = compared.unionByName(fresh)
-        hubs, tried = 4 * hubs, hubs
+        links, draw = links.unionByName(new), draw + 1
 
     reps = same.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "key_a", "key_b", "n", F.coalesce("component", "rep").alias("component"))
