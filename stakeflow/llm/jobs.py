@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stakeflow.llm.decontamination import find_leaks
 from stakeflow.llm.mixing import mix_sources
 from stakeflow.llm.near_dedup import near_duplicates
+from stakeflow.llm.passages import remove_repeats
 from stakeflow.llm.repetition import repetition_quality
 from stakeflow.llm.sharding import shard_texts
 from stakeflow.sources.tables import read_table
@@ -31,6 +32,11 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    return remove_repeats(read_table(spark, data_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in one of 40 shards of nearly equal bytes."""
     return shard_texts(read_table(spark, data_dir, "documents")).select(

@@ -59,6 +59,11 @@ def run_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((prefix[ends] - prefix[starts]) * powers(_BASE_INVERSE, len(prefix))[starts])
 
 
+def gram_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on."""
+    return mix((prefix[size:] - prefix[:-size]) * powers(_BASE_INVERSE, len(prefix))[:-size])
+
+
 @dataclass
 class Slice:
     """Some consecutive texts: their bytes, and the place of each text in them."""
