@@ -14,6 +14,7 @@ from stakeflow.llm.near_dedup import near_duplicates
 from stakeflow.llm.passages import remove_repeats
 from stakeflow.llm.repetition import repetition_quality
 from stakeflow.llm.sharding import shard_texts
+from stakeflow.llm.warc import archive_pages
 from stakeflow.sources.tables import read_table
 
 
@@ -47,3 +48,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return repetition_quality(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the web archives it was written to."""
+    return archive_pages(read_table(spark, data_dir, "pages"))
