@@ -167,7 +167,7 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, gram: int = 100) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, gram: int = 200) -> DataFrame:
     """Spans of every distinct text to remove: (key, spans array<struct<start, stop>>).
 
     ``key`` is the text's 64-bit hash, the same for all its copies.  Spans are
@@ -181,11 +181,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _runs(length, gram), "key bigint, start int, strings int, anchor bigint, whole bigint"))
 
     shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    # Copies of a run in copies of a text are one place here, with their number.
-    places = stored(runs.join(shared, "anchor")
-                    .groupBy("anchor", "whole", "key", "start", "strings").agg(F.count(F.lit(1)).alias("n")))
+    places = stored(runs.join(shared, "anchor"))
     wholes = places.groupBy("anchor", "whole").agg(
-        F.sum("n").alias("n"), F.min(F.struct("key", "start", "strings")).alias("place"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "strings")).alias("place"))
     mixed = wholes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     again = places.join(wholes.where("n > 1").select("anchor", "whole"), ["anchor", "whole"])
     open_runs = (wholes.join(mixed, "anchor").groupBy("place.key")
@@ -205,11 +203,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     return (again.select("key", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
             .unionByName(repeats.select("key", "start", (F.col("start") + length).alias("stop")))
-            .groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+            .groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 400, gram: int = 100) -> DataFrame:
+                   length: int = 400, gram: int = 200) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that also starts elsewhere in any text.
 
     Overlapping strings count, all copies go, and strings are judged on the
