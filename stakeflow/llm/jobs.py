@@ -13,6 +13,7 @@ from stakeflow.llm.mixing import mix_sources
 from stakeflow.llm.near_dedup import near_duplicates
 from stakeflow.llm.passages import remove_repeats
 from stakeflow.llm.repetition import repetition_quality
+from stakeflow.llm.secrets import find_secrets
 from stakeflow.llm.sharding import shard_texts
 from stakeflow.llm.warc import archive_pages
 from stakeflow.sources.tables import read_table
@@ -53,3 +54,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the web archives it was written to."""
     return archive_pages(read_table(spark, data_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of credentials in every document."""
+    return find_secrets(read_table(spark, data_dir, "documents"))
