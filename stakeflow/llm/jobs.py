@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.llm.decontamination import find_leaks
+from stakeflow.llm.language_model import score_texts
 from stakeflow.llm.mixing import mix_sources
 from stakeflow.llm.near_dedup import near_duplicates
 from stakeflow.llm.passages import remove_repeats
@@ -59,3 +60,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of credentials in every document."""
     return find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document; a fifth of them is held out from training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    return score_texts(read_table(spark, data_dir, "documents"), held_out)

@@ -180,7 +180,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = stored(texts.select("key", "text").mapInArrow(
         _runs(length, gram), "key bigint, start int, strings int, anchor bigint, whole bigint"))
 
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored first, so that the join can split an anchor that very many places share.
+    shared = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     places = stored(runs.join(shared, "anchor"))
     wholes = places.groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "strings")).alias("place"))
