@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.llm.decontamination import find_leaks
 from stakeflow.llm.language_model import score_texts
+from stakeflow.llm.line_dedup import similar_lines
 from stakeflow.llm.mixing import mix_sources
 from stakeflow.llm.near_dedup import near_duplicates
 from stakeflow.llm.passages import remove_repeats
@@ -66,3 +67,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document; a fifth of them is held out from training."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
     return score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that match an earlier line."""
+    return similar_lines(read_table(spark, data_dir, "documents"))

@@ -30,7 +30,7 @@ from stakeflow.llm.words import find_words, mix, signed, slices
 STATES = 8
 SYMBOLS = 16_384          # most frequent words with emissions of their own, at most
 SENT_WORDS = 262_144      # counts sent to the executors, at most
-START_TEXTS = 2_000       # texts that give the starting point of training
+START_TEXTS = 2_000       # texts, about, that give the starting point of training
 ROUNDS = 2
 STRETCH = 128             # training cuts texts into stretches of this many tokens
 
@@ -259,7 +259,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         "rare_logs double, symbols binary, unsent array<bigint>").withColumn("row", F.monotonically_increasing_id()))
 
     training = encoded.where("not held_out").select("symbols")
-    sample = encoded.where("not held_out").orderBy(F.xxhash64("row")).limit(START_TEXTS).select("symbols")
+    texts = max(1, int(known.counts[known.hashes == _END].sum()))
+    sample = training.where(F.pmod(F.xxhash64("symbols"), F.lit(texts)) < START_TEXTS)
     model = starting_point([np.frombuffer(r["symbols"], np.uint16) for r in sample.collect()], known.size, states)
     for _ in range(rounds):
         sums = (training.mapInArrow(_trainer(context.broadcast(model)), "place int, value double")

@@ -7,15 +7,10 @@ An empty bin copies the first filled one on a fixed random walk of its own
 probability equal to their similarity.  Bins are joined into bands, and
 documents that share a band are candidates.
 
-Pair counts stay bounded in three steps:
+Pair counts stay bounded in two ways:
 
 * documents with equal shingle sets are one before any band is formed;
-* within a shared band only star-shaped edges, from one hub to the others, are
-  compared.  The first hub is the document that shares bands with the most
-  others, which is the one that the rest of a family was copied from;
-* bands whose documents are still apart get other hubs, pass after pass, until
-  a pass connects nothing more.  Documents that are already connected are not
-  compared again.
+* within a shared band only star-shaped edges are compared, see ``grouping``.
 
 Each candidate pair is confirmed on the full shingle sets.
 """
@@ -29,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.llm.grouping import connect, overlap_at_least
 from stakeflow.llm.words import mix, shingle_sets, signed, slices
-from stakeflow.operators.graph import link_components
 
 BINS = 128
 BAND_ROWS = 5
@@ -122,46 +117,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reps = same.select(F.col("rep").alias("id"), "key_a", "key_b", "n")
     members = (usable.join(reps, ["id", "key_a", "key_b", "n"], "left_semi")
                .select("id", "n", F.explode("bands").alias("band")).distinct())
-    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(crowded, "band").checkpoint(eager=True)
-    fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
-    members = members.join(fame, "id").drop("size").checkpoint(eager=True)
+    crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
+    members = members.join(crowded, "band").withColumn("pos", F.lit(0)).checkpoint(eager=True)
 
     wanted = members.select("id").distinct()
     sets = (texts.join(wanted, "id", "left_semi")
             .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>").checkpoint(eager=True))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-        both = F.size(F.array_intersect("sa", "sb"))
-        return (pairs.join(left, "a").join(right, "b")
-                .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
-                .select("a", "b"))
-
-    def stars(placed: DataFrame, *ranks) -> DataFrame:
-        """Edges from the first document of each band, by each ranking, to those not connected with it."""
-        hubs = placed.groupBy("band").agg(*(
-            F.min(F.struct(rank.alias("rank"), "id", "n", "component")).alias(f"hub_{i}") for i, rank in enumerate(ranks)))
-        edges = (placed.join(hubs, "band")
-                 .select("id", "n", "component", F.explode(F.array(*(f"hub_{i}" for i in range(len(ranks))))).alias("hub"))
-                 .where("component != hub.component")
-                 .where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
-        return edges.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-
-    placed = members.withColumn("component", F.col("id"))
-    links = confirmed(stars(placed, -F.col("fame"))).checkpoint(eager=True)
-    draw = 0
-    while True:
-        components = link_components(links, "a", "b").checkpoint(eager=True)
-        placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        # One ranking is the same for all bands, so that long rows of copies meet; the other differs by band.
-        new = confirmed(stars(placed, F.xxhash64("id", F.lit(draw)), F.xxhash64("id", "band", F.lit(draw)))
-                        ).checkpoint(eager=True)
-        if new.isEmpty():
-            break
-        links, draw = links.unionByName(new), draw + 1
+    components = connect(members, overlap_at_least(sets, percent), percent)
 
     reps = same.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "key_a", "key_b", "n", F.coalesce("component", "rep").alias("component"))

@@ -164,6 +164,33 @@ def measure(part: Slice, rules: Rules) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "passage_words", "longest_passage")
 
 
+def verdicts(counts: dict[str, np.ndarray], rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: whether it fails on length or recurring windows, and whether it is kept."""
+    words = counts["n_words"]
+    failed = (words < rules.min_words) | (100 * counts["n_repeat_words"] > rules.max_window_percent * words)
+    repeats = ((100 * counts["passage_words"] > rules.max_covered_percent * words)
+               | (100 * counts["longest_passage"] > rules.max_passage_percent * words))
+    junk = 100 * counts["n_symbols"] > rules.max_symbols_percent * words
+    return failed, ~failed & ~repeats & ~junk
+
+
+def passing_documents(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
+    """The rows whose text passes the rules, with all their columns.
+
+    Rows are filtered where they are read, without a join or a shuffle.  Null
+    and empty texts fail.
+    """
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [verdicts(measure(part, rules), rules)[1] for part in slices(batch.column(place))]
+            if kept:
+                yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def repetition_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        rules: Rules = Rules()) -> DataFrame:
     """Measure each text and say whether it passes the rules.
@@ -183,15 +210,9 @@ def repetition_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for part in slices(batch.column(1)):
                 counts = measure(part, rules)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(part)), *(pa.array(counts[c], pa.int64()) for c in COUNTS)],
-                    names=["id", *COUNTS])
+                    [batch.column(0).slice(part.first, len(part)), *(pa.array(counts[c], pa.int64()) for c in COUNTS),
+                     *map(pa.array, verdicts(counts, rules))], names=["id", *COUNTS, "base_failed", "kept"])
 
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, f"id {id_type}, " + ", ".join(f"{c} bigint" for c in COUNTS))
-    words = F.col("n_words")
-    failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_window_percent * words)
-    junk = 100 * F.col("n_symbols") > rules.max_symbols_percent * words
-    repeats = ((100 * F.col("passage_words") > rules.max_covered_percent * words)
-               | (100 * F.col("longest_passage") > rules.max_passage_percent * words))
-    return found.select(F.col("id").alias(id_col), *COUNTS, failed.alias("base_failed"),
-                        (~failed & ~repeats & ~junk).alias("kept"))
+        run, f"id {id_type}, " + ", ".join(f"{c} bigint" for c in COUNTS) + ", base_failed boolean, kept boolean")
+    return found.withColumnRenamed("id", id_col)

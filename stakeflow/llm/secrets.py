@@ -147,7 +147,7 @@ def train(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, filters:
 
 
 def labelled_findings(texts: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """A fixed sample of at most ``rows`` findings of all texts: (views, labels)."""
+    """A fixed sample of about ``rows`` findings of all texts: (views, labels)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             views, labels = [], []
@@ -169,8 +169,9 @@ def labelled_findings(texts: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.n
                                              names=["view", "label"])
 
     found = texts.mapInArrow(run, "view binary, label int").distinct().checkpoint(eager=True)
-    halves = [found.where(F.col("label") == k).orderBy(F.xxhash64("view"), "view").limit(rows // 2) for k in (0, 1)]
-    sample = halves[0].unionByName(halves[1]).collect()
+    sizes = {r["label"]: r["n"] for r in found.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    halves = F.when(F.col("label") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1))
+    sample = found.where(F.pmod(F.xxhash64("view"), halves) < rows // 2).orderBy("view", "label").collect()
     views = np.frombuffer(b"".join(bytes(r["view"]) for r in sample), np.uint8).reshape(-1, _WIDTH)
     return views, np.array([r["label"] for r in sample], np.float32)
 
@@ -189,7 +190,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     with the end exclusive, ordered by start and kind.  Null texts are empty.
     Null and repeated ids are returned as they are; other columns are ignored.
 
-    The network learns from at most ``labelled_rows`` findings.  Without both
+    The network learns from about ``labelled_rows`` findings.  Without both
     secrets and others among them, only the patterns are used.
     """
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -59,12 +59,14 @@ def contiguous_cuts(sizes: list[int], shards: int) -> list[int]:
     return cuts
 
 
-def shard_by_size(rows: DataFrame, pack: Column, size: Column, order: list[Column], shards: int) -> DataFrame:
+def shard_by_size(rows: DataFrame, pack: Column, size: Column, order: list[Column], shards: int,
+                  keep_order: bool = False) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
 
     Rows with the same ``pack`` stay together and shards follow its order; a
     null pack comes first.  The number of distinct packs must be bounded.
-    ``order`` decides the slots.  Existing columns named shard or slot are
+    ``order`` decides the slots; with ``keep_order`` they also follow the packs,
+    which then must be not null and hold a bounded number of rows each.  Existing columns named shard or slot are
     replaced.
     """
     rows = rows.drop("shard", "slot").select(
@@ -76,10 +78,27 @@ def shard_by_size(rows: DataFrame, pack: Column, size: Column, order: list[Colum
     firsts = [F.coalesce(F.col("pack") >= packs[c]["pack"], F.lit(False)).cast("int") if c else F.lit(1)
               for c in cuts if c < len(packs)]
     placed = rows.withColumn("shard", reduce(add, firsts, F.lit(0)))
-    numbered = number_rows(placed, "shard", [F.col(f"order_{i}") for i in range(len(order))], "slot")
+    numbered = number_rows(placed, "shard", [F.col(f"order_{i}") for i in range(len(order))], "slot",
+                           F.col("pack") if keep_order else None)
     return numbered.select("row.*", "shard", "slot")
 
 
+def shard_in_order(docs: DataFrame, text_col: str = "text", shards: int = 40) -> DataFrame:
+    """Cut documents read from files into shards that follow the order of the files.
+
+    Packs are runs of consecutive rows of a file, as many rows long as it takes
+    to have about 65,536 of them.  All columns are kept; shard and slot are
+    added, and the slots of a shard follow the order of its rows.
+    """
+    run = max(1, docs.count() >> PACK_BITS)
+    place = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_name").alias("file"),
+                        F.col("_metadata.row_index").alias("at"))
+    pack = F.concat("file", F.lpad(F.floor(F.col("at") / run).cast("string"), 12, "0"))
+    size = F.coalesce(F.octet_length(F.col("doc")[text_col]), F.lit(0)).cast("bigint") + ROW_OVERHEAD
+    placed = shard_by_size(place, pack, size, [F.col("at")], shards, keep_order=True)
+    return placed.select("doc.*", "shard", "slot")
+
+
 def shard_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 40) -> DataFrame:
     """Spread documents over shards with nearly equal bytes; equal texts share a shard.
 
