@@ -26,10 +26,18 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link down at most, to a node that has none itself."""
+    ends = (links.select(F.col("src").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+            .unionByName(links.select(F.col("dst").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))))
+    return (ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+            .where("down > 1 or (down = 1 and up = 1)").isEmpty())
+
+
 def link_components(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of a link table with the smallest node it can reach.
 
-    Alternates two steps until the links no longer change.  First each node
+    Alternates two steps until every node is linked to the smallest one.  First each node
     hands its larger neighbours to its smallest neighbour, then it hands over
     its smaller ones.  Every pass shortens chains by a constant factor, so a
     path of n nodes needs about log n passes and no pass limit is set.  The
@@ -43,13 +51,7 @@ def link_components(links: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     links = (kept.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
              .distinct().checkpoint(eager=True))
-    before = None
-    while True:
-        state = links.agg(F.count(F.lit(1)).alias("n"),
-                          F.bit_xor(F.xxhash64("src", "dst")).alias("mark")).first()
-        if state == before or state["n"] == 0:
-            break
-        before = state
+    while not _settled(links):
         both = _both_ways(links)
         large = (both.join(_nearest(both), "src").where(F.col("dst") > F.col("src"))
                  .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
