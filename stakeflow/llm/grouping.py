@@ -32,8 +32,8 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], perce
 
     Within a key only star-shaped edges, from one hub to the others, are
     checked.  The first hub is the set that shares keys with the most others,
-    which is the one that a family was copied from.  Then keys with at most
-    ``SMALL`` sets have all pairs checked.  Larger ones whose sets are still apart
+    which is the one that a family was copied from.  Keys with at most ``SMALL``
+    sets have all their pairs checked.  Larger ones whose sets are still apart
     get other hubs, pass after pass, until a pass connects nothing more.
     Connected sets are not compared again.
     """
@@ -64,11 +64,12 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], perce
         hub = F.explode(F.array(*(f"hub_{i}" for i in range(len(ranks)))))
         return possible(placed.join(hubs, "band").select("id", "n", "pos", "component", hub.alias("hub")))
 
-    links = confirm(stars(members.withColumn("component", F.col("id")), -F.col("fame"))).checkpoint(eager=True)
-    small = place(connected(links)).where(F.col("size") <= SMALL)
+    alone = members.withColumn("component", F.col("id"))
+    small = alone.where(F.col("size") <= SMALL)
     others = small.select("band", F.struct("id", "n", "pos", "component").alias("hub"))
-    pairs = possible(small.join(others, "band").where("id < hub.id"))
-    links = links.unionByName(confirm(pairs)).checkpoint(eager=True)
+    pairs = stars(alone.where(F.col("size") > SMALL), -F.col("fame")).union(
+        possible(small.join(others, "band").where("id < hub.id")))
+    links = confirm(pairs.distinct()).checkpoint(eager=True)
     draw = 0
     while True:
         components = connected(links)

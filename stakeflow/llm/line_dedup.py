@@ -5,7 +5,7 @@ each line.  The tokens of a line are ordered by rarity.  Two lines can only
 reach the wanted similarity if they share one of their rarest tokens (prefix
 filter), if their sizes are close (length filter), and if enough tokens are
 left after the shared one (positional filter).  Candidates are verified on the
-full sets.  Lines with equal sets are one before the join.
+full sets.  Lines with the same words in the same order are one before the join.
 
 Rarity comes from counts over all lines in a table of fixed size.  It only
 decides the order of tokens, for which any order gives right results.
@@ -18,14 +18,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.grouping import connect, overlap_at_least
 from stakeflow.llm.storage import stored
-from stakeflow.llm.words import Slice, find_words, mix, powers, shingle_hashes, signed, slices
+from stakeflow.llm.words import Slice, Words, find_words, mix, powers, shingle_hashes, signed, slices
 
 RARITY_BITS = 18
+_ORDER = 0xA0761D6478BD642F
+_ORDER_INVERSE = pow(_ORDER, -1, 1 << 64)
 _RARITY = np.uint64((1 << RARITY_BITS) - 1)
 
 
@@ -35,40 +37,47 @@ class Lines:
 
     text: np.ndarray       # index of the text in the slice
     number: np.ndarray     # of the line in its text, from 0
-    key: np.ndarray        # hash of the token set
+    key: np.ndarray        # hash of its words in order
     size: np.ndarray       # distinct tokens
     first: np.ndarray      # place of the first token
     tokens: np.ndarray
 
 
-def read_lines(part: Slice, shingle_words: int, rarity: np.ndarray | None = None) -> Lines:
+def _split_lines(part: Slice) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words by line; then for each line with a word its index, text, number and key."""
     breaks = np.flatnonzero(part.data == 10) + 1
     offsets = np.union1d(part.offsets, breaks[breaks < len(part.data)])
-    text = np.searchsorted(part.offsets, offsets[:-1], "right") - 1
-    number = np.arange(len(text)) - np.searchsorted(offsets[:-1], part.offsets[text])
     words = find_words(Slice(0, part.data, offsets))
-    length = np.diff(words.bounds)
-    line = np.repeat(np.arange(len(length)), length)
-    whole = np.arange(len(line)) + shingle_words <= words.bounds[1:][line]
-    # A line with fewer words has one token, all of it.
-    short = np.flatnonzero((length > 0) & (length < shingle_words))
-    few = length[short].astype(np.uint64)
-    for k in range(shingle_words - 1):
-        at = np.minimum(words.bounds[short] + k, max(0, len(line) - 1))
-        few += np.where(k < length[short], words.hashes[at] * powers(0x9E3779B97F4A7C15, shingle_words + 2)[k + 2], np.uint64(0))
+    line = np.flatnonzero(np.diff(words.bounds))
+    text = np.searchsorted(part.offsets, offsets[line], "right") - 1
+    number = line - np.searchsorted(offsets[:-1], part.offsets[text])
+    n = len(words.hashes)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.hashes * powers(_ORDER, n))))
+    lo, hi = words.bounds[line], words.bounds[line + 1]
+    key = mix((total[hi] - total[lo]) * powers(_ORDER_INVERSE, n + 1)[lo] + (hi - lo).astype(np.uint64))
+    return words, line, text, number, key
+
+
+def read_lines(part: Slice, shingle_words: int, rarity: np.ndarray) -> Lines:
+    words, lines, text, number, key = _split_lines(part)
+    length = np.diff(words.bounds)[lines]
+    line = np.repeat(np.arange(len(lines)), length)
+    whole = np.arange(len(line)) + shingle_words <= words.bounds[1:][lines][line]
+    short = np.flatnonzero(length < shingle_words)      # such a line has one token, all of it
     line = np.concatenate((line[whole], short))
-    tokens = np.concatenate((shingle_hashes(words, shingle_words)[whole], mix(few)))
-
-    order = np.lexsort((tokens, line) if rarity is None else (tokens, rarity[tokens & _RARITY], line))
+    tokens = np.concatenate((shingle_hashes(words, shingle_words)[whole], key[short]))
+    # By line, then rarity, then token: the rarity's logarithm and the token's leading bits make one key.
+    rank = rarity[tokens & _RARITY]
+    if len(lines) < 1 << 20:
+        order = np.argsort((line.astype(np.uint64) << np.uint64(44)) | (rank << np.uint64(38)) | (tokens >> np.uint64(26)))
+    else:
+        order = np.lexsort((tokens, rank, line))
     line, tokens = line[order], tokens[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
     line, tokens = line[new], tokens[new]
-    first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))) if len(line) else np.zeros(0, np.int64)
-    size = np.diff(np.append(first, len(line)))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens))))
-    key = mix(total[first + size] - total[first] + size.astype(np.uint64))
-    return Lines(text[line[first]], number[line[first]], key, size, first, tokens)
+    size = np.bincount(line, minlength=len(lines))
+    return Lines(text, number, key, size, np.cumsum(size) - size, tokens)
 
 
 def _token_counts(shingle_words: int):
@@ -76,25 +85,39 @@ def _token_counts(shingle_words: int):
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
-                tokens = read_lines(part, shingle_words).tokens & _RARITY
+                tokens = shingle_hashes(find_words(part), shingle_words) & _RARITY
                 total += np.bincount(tokens.astype(np.int64), minlength=len(total))
         place = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(total[place])], names=["place", "n"])
     return run
 
 
-def _line_rows(shingle_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                lines = read_lines(part, shingle_words)
-                place = np.searchsorted(lines.text, np.arange(len(part) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(part)),
-                     pa.ListArray.from_arrays(pa.array(place, pa.int32()), pa.StructArray.from_arrays(
-                         [pa.array(lines.number, pa.int32()), pa.array(signed(lines.key))], names=["line", "key"]))],
-                    names=["id", "lines"])
-    return run
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by band, those whose band another row has too."""
+    held, matched = None, False       # the last row waits for the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        band = table["band"].to_numpy()
+        same = band[1:] == band[:-1]
+        kept = np.append(same, False) | np.append(matched, same)
+        yield from table.slice(0, len(band) - 1).filter(pa.array(kept[:-1])).to_batches()
+        held, matched = table.slice(len(band) - 1).to_batches()[0], bool(kept[-1])
+    if matched:
+        yield held
+
+
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column(1)):
+            _, _, text, number, key = _split_lines(part)
+            place = np.searchsorted(text, np.arange(len(part) + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(part.first, len(part)),
+                 pa.ListArray.from_arrays(pa.array(place, pa.int32()), pa.StructArray.from_arrays(
+                     [pa.array(number, pa.int32()), pa.array(signed(key))], names=["line", "key"]))],
+                names=["id", "lines"])
 
 
 def _prefixes(shingle_words: int, percent: int, shared):
@@ -114,11 +137,11 @@ def _prefixes(shingle_words: int, percent: int, shared):
     return run
 
 
-def _wanted_sets(shingle_words: int):
+def _wanted_sets(shingle_words: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
-                lines = read_lines(part, shingle_words)
+                lines = read_lines(part, shingle_words, shared.value)
                 wanted = batch.column(1).slice(part.first, len(part)).flatten().to_numpy()
                 chosen = np.unique(lines.key, return_index=True)[1]
                 chosen = chosen[np.isin(signed(lines.key)[chosen], wanted)]
@@ -152,16 +175,17 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     counts = (texts.select("text").mapInArrow(_token_counts(shingle_words), "place int, n bigint")
               .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
-    rarity = np.zeros(1 << RARITY_BITS, np.int64)
-    rarity[counts["place"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    rarity = np.zeros(1 << RARITY_BITS, np.uint64)
+    rarity[counts["place"].to_numpy(np.int64)] = np.log2(counts["n"].to_numpy(np.float64) + 1).astype(np.uint64)
+    shared = spark.sparkContext.broadcast(rarity)
 
-    keyed = stored(texts.mapInArrow(_line_rows(shingle_words), f"id {id_type}, lines array<struct<line int, key bigint>>")
+    keyed = stored(texts.mapInArrow(_line_rows, f"id {id_type}, lines array<struct<line int, key bigint>>")
                    .withColumn("row", F.monotonically_increasing_id()))
-    same_token = Window.partitionBy("band")
     prefixes = texts.select("text").mapInArrow(
-        _prefixes(shingle_words, percent, spark.sparkContext.broadcast(rarity)), "id bigint, n int, band bigint, pos int")
-    members = stored(prefixes.withColumn("low", F.min("id").over(same_token)).withColumn("high", F.max("id").over(same_token))
-                     .where("low != high").select("id", "n", "band", "pos").distinct())
+        _prefixes(shingle_words, percent, shared), "id bigint, n int, band bigint, pos int")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    members = stored(prefixes.repartition(partitions, "band").sortWithinPartitions("band")
+                     .mapInArrow(_shared_keys, prefixes.schema).distinct())
 
     # Each wanted line is read again from one text that has it.
     holders = (keyed.select(F.col("id").alias("holder"), F.explode("lines.key").alias("id"))
@@ -169,7 +193,7 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .groupBy("id").agg(F.min(F.struct(F.col("holder").isNull(), "holder")).alias("first"))
                .groupBy("first.holder").agg(F.collect_list("id").alias("wanted")))
     found = texts.join(holders, F.col("id").eqNullSafe(F.col("holder"))).select("text", "wanted")
-    sets = (found.mapInArrow(_wanted_sets(shingle_words), "id bigint, shingles array<bigint>")
+    sets = (found.mapInArrow(_wanted_sets(shingle_words, shared), "id bigint, shingles array<bigint>")
             .dropDuplicates(["id"]).checkpoint(eager=True))
     components = connect(members, overlap_at_least(sets, percent), percent)
 
