@@ -107,14 +107,22 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in VOID:
             return
-        stop = TABLE_SCOPE if tag in CELL_TAGS | {"tr"} | SECTION_TAGS else frozenset()
+        if tag == "table":
+            stop = frozenset()
+        elif tag in CELL_TAGS | {"tr"} | SECTION_TAGS:
+            stop = TABLE_SCOPE
+        else:                       # a stray end tag in a cell closes nothing outside it
+            stop = TABLE_SCOPE | CELL_TAGS
         i = self._open_index({tag}, stop=stop)
         if i is not None:
             self._pop_to(i)
 
     def handle_data(self, data):
         parent = self.stack[-1]
-        parent.children.append(Text(data, parent))
+        if parent.children and isinstance(parent.children[-1], Text):
+            parent.children[-1].text += data     # a bare "<" arrives as a piece of its own
+        else:
+            parent.children.append(Text(data, parent))
 
 
 def parse(html: str) -> Node:

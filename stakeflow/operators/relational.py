@@ -113,17 +113,6 @@ def latest_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) == latest)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The bounded count reads at most ``max_rows + 1`` rows.  Beyond the bound
-    the frame is returned unchanged and Spark plans a shuffle join (which
-    adaptive execution may still turn into a broadcast from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """Join on keys where null equals null; the right key columns are dropped."""
     keys = list(keys)

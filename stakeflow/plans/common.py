@@ -9,7 +9,6 @@ from stakeflow.functions.text import investor_list, year_month_to_date, year_sta
 from stakeflow.operators.relational import asc, keep_first, latest_rows
 
 # Largest name or key set that jobs broadcast to filter a big table.
-BROADCAST_MAX_ROWS = 2_000_000
 
 # Round fields nested into a company's funding history, in output order.
 ROUND_FIELDS = ("announced_on", "investment_type", "investor_count",

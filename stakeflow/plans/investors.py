@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.functions.text import investor_list
 from stakeflow.operators.graph import connected_components, weighted_pagerank, with_component_size
-from stakeflow.operators.relational import checked_broadcast
-from stakeflow.plans.common import BROADCAST_MAX_ROWS, distinct_rounds, latest_crawl, round_investors
+from stakeflow.plans.common import distinct_rounds, latest_crawl, round_investors
 
 
 def investor_rounds(funding_rounds: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def investor_portfolio_reach(funding_rounds: DataFrame, staged_holdings: DataFra
     names = (latest_crawl(staged_holdings).select("company_name")
              .where(F.col("company_name").isNotNull()).distinct())
     rounds = (distinct_rounds(funding_rounds, ["company_name", "investor_names"])
-              .join(checked_broadcast(names, BROADCAST_MAX_ROWS), "company_name", "left_semi"))
+              .join(names, "company_name", "left_semi"))
     pairs = rounds.select("company_name", F.explode(investor_list("investor_names")).alias("investor"))
     return (pairs.groupBy("investor")
             .agg(F.count_distinct("company_name").alias("companies"),

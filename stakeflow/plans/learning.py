@@ -59,11 +59,11 @@ def sector_classifier(staged_holdings: DataFrame, org_profiles: DataFrame) -> Da
     ])
     model = pipeline.fit(train)
     labels_seen = model.stages[0].labels
-    scored = model.transform(data.withColumn("label", F.coalesce("label", F.lit(labels_seen[0]))))
+    scored = data
+    for stage in model.stages[1:]:      # without the label indexer, which drops unseen sectors
+        scored = stage.transform(scored)
     named = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=labels_seen)
-    out = named.transform(scored)
-    return (out.join(data.select("company_name", F.col("label").alias("true_label")), "company_name")
-            .select("company_name", F.col("true_label").alias("label"), "held_out", "predicted_sector"))
+    return named.transform(scored).select("company_name", "label", "held_out", "predicted_sector")
 
 
 def words_of(text) -> F.Column:

@@ -35,10 +35,10 @@ def _as_records(rows: DataFrame) -> DataFrame:
 def stage_records(listing_pages: DataFrame, root: str) -> dict:
     """Publish each dataset's extracted records under ``root``/<dataset>."""
     rows = extraction.extracted_rows(listing_pages).persist()
-    kinds_present = {r["kind"] for r in extraction.selected_pages(listing_pages)
-                     .select("kind").distinct().collect()}
     written = {}
     try:
+        # A kind without any accepted page keeps the records staged before.
+        kinds_present = {r["kind"] for r in rows.select("kind").distinct().collect()}
         for dataset, kind in DATASETS.items():
             if kind not in kinds_present:
                 continue

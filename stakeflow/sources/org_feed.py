@@ -36,12 +36,13 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def _parsed(line: Column) -> Column:
-    return F.try_parse_json(line)
+    """The line's value; null unless the line holds exactly one complete JSON value."""
+    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(F.variant_get(values, "$[1]", "variant").isNull(), F.variant_get(values, "$[0]", "variant"))
 
 
 def _is_object(v: Column, line: Column) -> Column:
-    # try_parse_json accepts text after a complete value; a complete object
-    # line must also end with its closing brace.
+    # A complete object line also ends with its closing brace.
     return (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
             & F.rtrim(line).endswith("}"))
 

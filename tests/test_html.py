@@ -40,3 +40,16 @@ def test_no_tbody_and_null_html():
 def test_child_step_requires_parent():
     page = "<table><tbody><tr><td><div><span>deep</span></div></td></tr></tbody></table>"
     assert html_rows.extract_rows(page, "tbody", [(0, "td > span"), (0, "td span")])[0][2] == [None, "deep"]
+
+
+def test_stray_end_tags_close_nothing_outside_the_cell():
+    page = ("<div><b><table><tbody><tr><td><a>Alder</b></div></a></td><td>x</td></tr>"
+            "<tr><td><a>Birch</a></td><td>y</td></tr></tbody></table></b></div>")
+    rows = html_rows.extract_rows(page, "tbody", [(0, "a"), (1, html_rows.OWN_TEXT)])
+    assert rows == [(0, 2, ["Alder", "x"]), (1, 2, ["Birch", "y"])]
+
+
+def test_bare_less_than_sign_stays_in_the_text():
+    rows = html_rows.extract_rows("<table><tbody><tr><td>A < B & C</td></tr></tbody></table>", "tbody",
+                                  [(0, html_rows.OWN_TEXT)])
+    assert rows[0][2] == ["A < B & C"]

@@ -36,3 +36,11 @@ def test_validate(spark):
     got = {(r["line_id"], r["reason"], r["field"]) for r in org_feed.validate_org_feed(feed(spark)).collect()}
     assert got == {(2, "bad_value", "founded_on"), (3, "malformed", None),
                    (4, "missing_name", None), (5, "missing_name", None)}
+
+
+def test_text_after_the_object_is_malformed(spark):
+    lines = ['{"company_name": "A"} xyz}', '{"company_name": "A"}{"city": "B"}', '{"company_name": "A"}, {"city": "B"}',
+             ' {"company_name": "A"} ']
+    table = spark.createDataFrame([(i, "f.json", s) for i, s in enumerate(lines)],
+                                  "line_id long, source_file string, line string")
+    assert {r["line_id"] for r in org_feed.malformed_org_lines(table).collect()} == {0, 1, 2}
