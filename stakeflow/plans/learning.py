@@ -161,7 +161,7 @@ def exit_prediction(staged_holdings: DataFrame, funding_rounds: DataFrame) -> Da
 
     Training rows: pairs listed current in a crawl that has a next crawl;
     label 1 when the pair is listed divested (and not current) in the next.
-    Features: months held, rounds in the feed so far, sector and fund.
+    Features: months held, rounds announced by the crawl, sector and fund.
     """
     from stakeflow.plans.holdings import crawl_calendar
     h = staged_holdings.where(F.col("company_name").isNotNull() & F.col("fund").isNotNull())
@@ -173,15 +173,17 @@ def exit_prediction(staged_holdings: DataFrame, funding_rounds: DataFrame) -> Da
     cur = status.where("cur").join(cal, "crawl_date")
     nxt = status.select("company_name", "fund", F.col("crawl_date").alias("next_crawl"),
                         (F.col("div") & ~F.col("cur")).alias("exited"))
-    per_company = (distinct_rounds(funding_rounds, ["company_name", "announced_on"])
-                   .where(F.col("announced_on").isNotNull())
-                   .groupBy("company_name").agg(F.count(F.lit(1)).alias("n_rounds"),
-                                                F.max("announced_on").alias("last_round")))
+    per_day = (distinct_rounds(funding_rounds, ["company_name", "announced_on"])
+               .groupBy("company_name", "announced_on").agg(F.count(F.lit(1)).alias("n")))
+    # Only rounds announced by the day of the crawl are known at that crawl.
+    known = (cur.select("company_name", "crawl_date").distinct().join(per_day, "company_name")
+             .where(F.col("announced_on") <= F.col("crawl_date"))
+             .groupBy("company_name", "crawl_date").agg(F.sum("n").alias("n_rounds")))
     months = (F.year("crawl_date") * 12 + F.month("crawl_date")
               - F.coalesce(F.substring("entry", 1, 4).try_cast("int") * 12
                            + F.substring("entry", 6, 2).try_cast("int"),
                            F.year("crawl_date") * 12 + F.month("crawl_date")))
-    feats = (cur.join(per_company, "company_name", "left")
+    feats = (cur.join(known, ["company_name", "crawl_date"], "left")
              .select("company_name", "fund", "crawl_date", "next_crawl",
                      F.coalesce("sector", F.lit("unknown")).alias("sector_s"),
                      months.cast("double").alias("months_held"),
