@@ -129,6 +129,11 @@ def orphan_round_companies(spark: SparkSession, data_dir: str) -> DataFrame:
                                          tables.staged_holdings(spark, data_dir))
 
 
+def stage_progression_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage and yearly cohort: companies that went on to the next stage, and how soon."""
+    return rounds.stage_progression_by_cohort(tables.funding_rounds(spark, data_dir))
+
+
 # -- investors ------------------------------------------------------------
 
 def top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +146,11 @@ def co_investor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.co_investor_pairs(tables.funding_rounds(spark, data_dir))
 
 
+def investor_pair_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 investor pairs whose shared rounds grew most from 2025 to 2026."""
+    return investors.investor_pair_growth(tables.funding_rounds(spark, data_dir))
+
+
 def investor_portfolio_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio companies and rounds per investor."""
     return investors.investor_portfolio_reach(tables.funding_rounds(spark, data_dir),
@@ -378,42 +388,29 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, reuse_staged: bool = F
 
 
 def upsert_enriched_portfolio(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01",
-                              table_root: str | None = None, buckets: int = 64) -> DataFrame:
+                              table_root: str | None = None) -> DataFrame:
     """Build the enriched table from rounds ingested before ``cutoff``, then merge the rest.
 
-    The table is partitioned by a hash bucket of company_name.  The merge
-    recomputes only keys whose company received new rounds and overwrites
-    only the buckets holding them (dynamic partition overwrite).
+    The merge recomputes and writes only keys whose company received new
+    rounds, as a folder of changes beside the first load; readers take a
+    changed row in place of the first one.  Each call makes a table of its own
+    under ``table_root``.
     """
     from pyspark.sql import functions as F
     from stakeflow.plans.common import holding_key_rows, latest_holdings
-    root = table_root or f"{job_dir(spark, 'upsert_enriched_portfolio')}/{run_id()}"
+    root = f"{table_root or job_dir(spark, 'upsert_enriched_portfolio')}/{run_id()}"
     fr = tables.funding_rounds(spark, data_dir)
     cut = F.to_timestamp(F.lit(cutoff))
     first = fr.where(F.col("ingested_at") < cut)
     second = fr.where(F.col("ingested_at") >= cut)
-    sh, orgs_df, sf = (tables.staged_holdings(spark, data_dir), load_org_profiles(spark, data_dir),
-                       tables.staged_funds(spark, data_dir))
-    bucket = F.pmod(F.xxhash64("company_name"), F.lit(buckets))
-    initial = enrichment.enrich_latest(sh, first, orgs_df, sf).withColumn("bucket", bucket)
-    initial.write.mode("overwrite").partitionBy("bucket").parquet(root)
-
-    table = spark.read.parquet(root)
+    sh = tables.staged_holdings(spark, data_dir)
+    enrichment.enrich_latest(sh, first, load_org_profiles(spark, data_dir),
+                             tables.staged_funds(spark, data_dir)).write.parquet(f"{root}/base")
+    table = spark.read.parquet(f"{root}/base")
     counts = holding_key_rows(latest_holdings(sh).drop("listing"), payload=(), count_as="_n")
-    updated = enrichment.merge_new_rounds(
-        table.drop("bucket"), counts, second.select("company_name", *enrichment.ROUND_FIELDS),
-        first.select("company_name")).withColumn("bucket", bucket)
-    touched = updated.select("bucket").distinct()
-    upd_keys = updated.select(F.col("company_name").alias("_uc"), F.col("fund").alias("_uf"),
-                              F.lit(True).alias("_u"))
-    in_touched = table.join(touched, "bucket", "left_semi")
-    kept = (in_touched.join(upd_keys, in_touched.company_name.eqNullSafe(upd_keys._uc)
-                            & in_touched.fund.eqNullSafe(upd_keys._uf), "left")
-            .where(F.col("_u").isNull()).drop("_uc", "_uf", "_u"))
-    rewritten = kept.unionByName(updated).checkpoint(eager=True)
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(root))
-    return spark.read.parquet(root).drop("bucket")
+    enrichment.merge_new_rounds(table, counts, second.select("company_name", *enrichment.ROUND_FIELDS),
+                                first.select("company_name")).write.parquet(f"{root}/changes")
+    return enrichment.with_changes(table, spark.read.parquet(f"{root}/changes"))
 
 
 # -- models and similarity ------------------------------------------------

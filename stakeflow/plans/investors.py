@@ -36,24 +36,45 @@ def top_investors(funding_rounds: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "investor", "rounds")
 
 
-def co_investor_pairs(funding_rounds: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Pairs of investors named together in at least ``min_shared`` rounds.
+def _with_pairs(rounds: DataFrame) -> DataFrame:
+    """One row per round and pair of its investors: the round's columns, investor_a < investor_b.
 
     Pairs are generated inside each round's own (small) investor list, in
-    the row, without a join; the pair counts are combined map-side before
-    the shuffle.
+    the row, without a join.
     """
-    rounds = distinct_rounds(funding_rounds, ["investor_names"])
-    names = F.array_sort(investor_list("investor_names"))
+    named = rounds.select("*", F.explode(F.array(F.array_sort(investor_list("investor_names")))).alias("_names"))
+    names = F.col("_names")
     pairs = F.flatten(F.transform(names, lambda a, i: F.transform(
         F.slice(names, i + 2, F.greatest(F.size(names) - i - 1, F.lit(0))),
         lambda b: F.struct(a.alias("investor_a"), b.alias("investor_b")))))
-    return (rounds.select(F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.investor_a").alias("investor_a"), F.col("p.investor_b").alias("investor_b"))
-            .agg(F.count(F.lit(1)).alias("shared"))
+    return named.select(*rounds.columns, F.inline(pairs))
+
+
+def co_investor_pairs(funding_rounds: DataFrame, min_shared: int = 5) -> DataFrame:
+    """Pairs of investors named together in at least ``min_shared`` rounds."""
+    return (_with_pairs(distinct_rounds(funding_rounds, ["investor_names"]))
+            .groupBy("investor_a", "investor_b").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= min_shared))
 
 
+def investor_pair_growth(funding_rounds: DataFrame, first_year: int = 2025, second_year: int = 2026,
+                         k: int = 100) -> DataFrame:
+    """The k pairs of investors whose shared rounds grew most from one year to the other.
+
+    Only pairs with growth take part.  Ties go by the names, in code point order.
+    """
+    year = F.year("announced_on")
+    rounds = distinct_rounds(funding_rounds.where(year.isin(first_year, second_year)),
+                             ["announced_on", "investor_names"])
+    counts = (_with_pairs(rounds).groupBy("investor_a", "investor_b")
+              .agg(F.count_if(year == first_year).alias("rounds_first"),
+                   F.count_if(year == second_year).alias("rounds_second"))
+              .withColumn("growth", F.col("rounds_second") - F.col("rounds_first")).where("growth > 0"))
+    order = [F.desc("growth"), F.asc("investor_a"), F.asc("investor_b")]
+    rank = F.row_number().over(Window.orderBy(*order))
+    return counts.orderBy(*order).limit(k).select(rank.cast("int").alias("rank"), *counts.columns)
+
+
 def investor_portfolio_reach(funding_rounds: DataFrame, staged_holdings: DataFrame) -> DataFrame:
     """Per investor: portfolio companies funded and rounds, over portfolio rounds only."""
     names = (latest_crawl(staged_holdings).select("company_name")

@@ -119,3 +119,31 @@ def orphan_round_companies(funding_rounds: DataFrame, staged_holdings: DataFrame
     return (rounds.groupBy("company_name")
             .agg(F.count(F.lit(1)).alias("rounds"),
                  F.sum("raised_amount_usd").cast("decimal(38,0)").alias("raised_total")))
+
+
+STAGES = ("seed", "series_a", "series_b", "series_c", "series_d")
+
+
+def stage_progression_by_cohort(funding_rounds: DataFrame) -> DataFrame:
+    """Companies per stage and year of entering it, and how many reached the next stage.
+
+    A company enters a stage on its first day of such a round.  It progressed
+    if it has a round of the next stage on that day or later; median_days is
+    the lower median of the days until the first one.  Rounds are reduced to
+    distinct days per company and stage first, which the calendar bounds.
+    """
+    kind = F.replace(F.lower(trim_ws("investment_type")), F.lit(" "), F.lit("_"))
+    stage = F.array_position(F.array(*map(F.lit, STAGES)), kind).cast("int")
+    days = (funding_rounds.select("company_name", stage.alias("stage"), F.col("announced_on").alias("day"))
+            .where("stage > 0 and company_name is not null and day is not null").distinct())
+    entered = (days.where(F.col("stage") < len(STAGES)).groupBy("company_name", "stage")
+               .agg(F.min("day").alias("entered")))
+    later = days.select("company_name", (F.col("stage") - 1).alias("stage"), "day")
+    reached = (entered.join(later, ["company_name", "stage"]).where("day >= entered")
+               .groupBy("company_name", "stage").agg(F.min("day").alias("reached")))
+    return (entered.join(reached, ["company_name", "stage"], "left")
+            .groupBy("stage", F.year("entered").alias("year"))
+            .agg(F.count(F.lit(1)).alias("companies"), F.count("reached").alias("progressed"),
+                 F.expr("percentile_disc(0.5) within group (order by date_diff(reached, entered))")
+                 .cast("int").alias("median_days"))
+            .withColumn("stage", F.element_at(F.array(*map(F.lit, STAGES)), F.col("stage"))))
