@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.llm.words import mix
 from stakeflow.operators.graph import link_components
 
-
 SMALL = 16      # sets sharing a key that are all compared with each other
+HUBS = 3        # new hubs of each kind in a pass
+
+
+def _alike(percent: int):
+    """Keeps the pairs whose sets ``sa`` and ``sb`` are alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [np.diff(batch[name].offsets.to_numpy()) for name in ("sa", "sb")]
+            pair = np.concatenate([np.repeat(np.arange(len(batch)), size) for size in sizes])
+            tokens = np.concatenate([batch[name].flatten().to_numpy() for name in ("sa", "sb")]).view(np.uint64)
+            # Tokens are hashes; shifted by their pair's own amount, only those of one pair can be equal.
+            tokens = tokens + mix(pair.astype(np.uint64) + np.uint64(1))
+            order = np.argsort(tokens)
+            tokens = tokens[order]
+            both = np.bincount(pair[order[1:][tokens[1:] == tokens[:-1]]], minlength=len(batch))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= percent * (sizes[0] + sizes[1] - both)))
+    return run
 
 
 def overlap_at_least(left: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
-    """A check of candidate pairs (a, b) on the full sets of ``left``: (id, shingles)."""
+    """A check of candidate pairs (a, b) on the full sets of ``left``: (id, shingles), without repeats."""
     def confirm(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("sa", "sb"))
         return (pairs.join(left.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
                 .join(left.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-                .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
+                .select("a", "b", "sa", "sb").mapInArrow(_alike(percent), pairs.select("a", "b").schema))
     return confirm
 
 
@@ -73,9 +91,11 @@ def connect(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], perce
     draw = 0
     while True:
         components = connected(links)
-        # One ranking is the same for all keys, so that long rows of copies meet; the other differs by key.
-        new = confirm(stars(place(components).where(F.col("size") > SMALL), F.xxhash64("id", F.lit(draw)),
-                            F.xxhash64("id", "band", F.lit(draw)))).checkpoint(eager=True)
+        # Half the rankings are the same for all keys, so that long rows of copies meet; the others differ by key.
+        draws = [F.lit(draw + i) for i in range(HUBS)]
+        new = confirm(stars(place(components).where(F.col("size") > SMALL),
+                            *(F.xxhash64("id", d) for d in draws),
+                            *(F.xxhash64("id", "band", d) for d in draws))).checkpoint(eager=True)
         if new.isEmpty():
             return components
-        links, draw = links.unionByName(new), draw + 1
+        links, draw = links.unionByName(new), draw + HUBS

@@ -20,12 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stakeflow.llm.grouping import connect, overlap_at_least
-from stakeflow.llm.storage import stored
+from stakeflow.llm.storage import stored, stored_by
 from stakeflow.llm.words import Slice, Words, find_words, mix, powers, shingle_hashes, signed, slices
 
 RARITY_BITS = 18
+COUNT_BLOCKS = 16     # the table of counts is summed in so many parts
 _ORDER = 0xA0761D6478BD642F
 _ORDER_INVERSE = pow(_ORDER, -1, 1 << 64)
 _RARITY = np.uint64((1 << RARITY_BITS) - 1)
@@ -80,16 +82,19 @@ def read_lines(part: Slice, shingle_words: int, rarity: np.ndarray) -> Lines:
     return Lines(text, number, key, size, np.cumsum(size) - size, tokens)
 
 
-def _token_counts(shingle_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                tokens = shingle_hashes(find_words(part), shingle_words) & _RARITY
-                total += np.bincount(tokens.astype(np.int64), minlength=len(total))
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(total[place])], names=["place", "n"])
-    return run
+def _count_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    counts = [blocks[k] for k in blocks]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(blocks), pa.int32()), pa.array(counts, pa.list_(pa.int64()))], names=["block", "counts"])
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum of the counts of each block; all blocks together have a fixed size."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[block] = total.get(block, 0) + counts.values.to_numpy()
+    yield _count_blocks(total)
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +113,27 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            _, _, text, number, key = _split_lines(part)
-            place = np.searchsorted(text, np.arange(len(part) + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, len(part)),
-                 pa.ListArray.from_arrays(pa.array(place, pa.int32()), pa.StructArray.from_arrays(
-                     [pa.array(number, pa.int32()), pa.array(signed(key))], names=["line", "key"]))],
-                names=["id", "lines"])
+def _line_rows(id_type: pa.DataType, shingle_words: int):
+    """The lines of each text, then the token counts of all texts in rows of their own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                words, _, text, number, key = _split_lines(part)
+                tokens = shingle_hashes(words, shingle_words) & _RARITY
+                total += np.bincount(tokens.astype(np.int64), minlength=len(total))
+                place = np.searchsorted(text, np.arange(len(part) + 1))
+                lines = pa.ListArray.from_arrays(pa.array(place, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(number, pa.int32()), pa.array(signed(key))], names=["line", "key"]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(part.first, len(part)), lines,
+                     pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.list_(pa.int64()))],
+                    names=["id", "lines", "block", "counts"])
+        counts = _count_blocks(dict(enumerate(total.reshape(COUNT_BLOCKS, -1))))
+        no_lines = pa.nulls(len(counts), pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64())])))
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(counts), id_type), no_lines, *counts.columns],
+                                         names=["id", "lines", "block", "counts"])
+    return run
 
 
 def _prefixes(shingle_words: int, percent: int, shared):
@@ -173,14 +189,19 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    counts = (texts.select("text").mapInArrow(_token_counts(shingle_words), "place int, n bigint")
-              .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
-    rarity = np.zeros(1 << RARITY_BITS, np.uint64)
-    rarity[counts["place"].to_numpy(np.int64)] = np.log2(counts["n"].to_numpy(np.float64) + 1).astype(np.uint64)
+    found = stored(texts.mapInArrow(
+        _line_rows(to_arrow_type(docs.schema[id_col].dataType), shingle_words),
+        f"id {id_type}, lines array<struct<line int, key bigint>>, block int, counts array<bigint>")
+        .withColumn("row", F.monotonically_increasing_id()))
+    keyed = found.where("block is null").select("row", "id", "lines")
+    counts = found.where("block is not null").select("block", "counts")
+    counts = counts.repartition(COUNT_BLOCKS, "block").mapInArrow(_add_counts, counts.schema).collect()
+    total = np.zeros((COUNT_BLOCKS, (1 << RARITY_BITS) // COUNT_BLOCKS))
+    for row in counts:
+        total[row.block] = row.counts
+    rarity = np.log2(total.ravel() + 1).astype(np.uint64)
     shared = spark.sparkContext.broadcast(rarity)
 
-    keyed = stored(texts.mapInArrow(_line_rows, f"id {id_type}, lines array<struct<line int, key bigint>>")
-                   .withColumn("row", F.monotonically_increasing_id()))
     prefixes = texts.select("text").mapInArrow(
         _prefixes(shingle_words, percent, shared), "id bigint, n int, band bigint, pos int")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -192,9 +213,10 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .join(members.select("id").distinct(), "id", "left_semi")
                .groupBy("id").agg(F.min(F.struct(F.col("holder").isNull(), "holder")).alias("first"))
                .groupBy("first.holder").agg(F.collect_list("id").alias("wanted")))
-    found = texts.join(holders, F.col("id").eqNullSafe(F.col("holder"))).select("text", "wanted")
-    sets = (found.mapInArrow(_wanted_sets(shingle_words, shared), "id bigint, shingles array<bigint>")
-            .dropDuplicates(["id"]).checkpoint(eager=True))
+    again = texts.join(holders, F.col("id").eqNullSafe(F.col("holder"))).select("text", "wanted")
+    sets = (again.mapInArrow(_wanted_sets(shingle_words, shared), "id bigint, shingles array<bigint>")
+            .dropDuplicates(["id"]))
+    sets = stored_by(sets, "id")
     components = connect(members, overlap_at_least(sets, percent), percent)
 
     lines = keyed.select("row", "id", F.explode("lines").alias("line")).select("row", "id", "line.*")

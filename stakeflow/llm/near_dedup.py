@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.grouping import connect, overlap_at_least
+from stakeflow.llm.storage import stored_by
 from stakeflow.llm.words import mix, shingle_sets, signed, slices
 
 BINS = 128
@@ -121,8 +122,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = members.join(crowded, "band").withColumn("pos", F.lit(0)).checkpoint(eager=True)
 
     wanted = members.select("id").distinct()
-    sets = (texts.join(wanted, "id", "left_semi")
-            .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>").checkpoint(eager=True))
+    sets = stored_by(texts.join(wanted, "id", "left_semi")
+                     .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>"), "id")
     components = connect(members, overlap_at_least(sets, percent), percent)
 
     reps = same.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
