@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stakeflow.llm.grouping import connect, overlap_at_least
+from stakeflow.llm.grouping import connect
 from stakeflow.llm.storage import stored, stored_by
 from stakeflow.llm.words import Slice, Words, find_words, mix, powers, shingle_hashes, signed, slices
 
@@ -217,7 +217,7 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sets = (again.mapInArrow(_wanted_sets(shingle_words, shared), "id bigint, shingles array<bigint>")
             .dropDuplicates(["id"]))
     sets = stored_by(sets, "id")
-    components = connect(members, overlap_at_least(sets, percent), percent)
+    components = connect(members, sets, percent)
 
     lines = keyed.select("row", "id", F.explode("lines").alias("line")).select("row", "id", "line.*")
     lines = (lines.join(components.withColumnRenamed("node", "key"), "key", "left")

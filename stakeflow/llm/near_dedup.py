@@ -10,7 +10,8 @@ documents that share a band are candidates.
 Pair counts stay bounded in two ways:
 
 * documents with equal shingle sets are one before any band is formed;
-* within a shared band only star-shaped edges are compared, see ``grouping``.
+* within a shared band, families of copies are connected along star-shaped edges
+  before the sets still apart are compared, see ``grouping``.
 
 Each candidate pair is confirmed on the full shingle sets.
 """
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.llm.grouping import connect, overlap_at_least
+from stakeflow.llm.grouping import connect
 from stakeflow.llm.storage import stored_by
 from stakeflow.llm.words import mix, shingle_sets, signed, slices
 
@@ -124,7 +125,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = members.select("id").distinct()
     sets = stored_by(texts.join(wanted, "id", "left_semi")
                      .mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<bigint>"), "id")
-    components = connect(members, overlap_at_least(sets, percent), percent)
+    components = connect(members, sets, percent)
 
     reps = same.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "key_a", "key_b", "n", F.coalesce("component", "rep").alias("component"))

@@ -53,6 +53,19 @@ def test_lines_match_brute_force(spark):
     assert {r.doc_id: r.text for r in cut.collect()}[3] == "one two\n\none two three\n"
 
 
+def test_alike_lines_among_many_unlike_ones_with_the_same_words(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(40)]
+    lines = [rng.sample(words, rng.choice([9, 9, 9, 12, 20])) for _ in range(900)]
+    for line in lines[:12]:
+        lines.append([*line[1:], rng.choice([w for w in words if w not in line])])
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    found = similar_lines(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    expected = _expected(rows, 1, 80)
+    assert sum(len(removed) for _, removed in expected.values()) >= 12
+    assert {r.doc_id: (r.n_lines, r.removed) for r in found.collect()} == expected
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, "a b\nc"), (2, "a b\nc"), (5, "c")], "doc_id long, text string")
     found = sorted(((r.doc_id, r.removed) for r in similar_lines(docs).collect()), key=str)
