@@ -5,75 +5,67 @@ run before floor(k / weight) and must be done by ceil((k + 1) / weight).  In
 every slot, the released block with the earliest deadline runs.  Each source
 is then always less than one block away from its share.
 
-Weights are whole units of a period, so the schedule repeats and one period
-describes it.  When a source runs out, the others go on with their weights in
-proportion, in a schedule of their own.  No row is dropped or repeated.
+Weights are taken as exact fractions, so the share holds however long the mix
+is.  When a source runs out, the others go on with their weights in proportion,
+in a schedule of their own.  No row is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from bisect import bisect_left
+import math
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.numbering import number_rows
 
-PERIOD = 1000
 BLOCK_ROWS = 8
+SLOTS_A_ROW = 4096      # slots sent to Spark in one row
 
 
-def whole_units(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Weights as whole units that sum to the period; each source gets at least one."""
-    period, total = max(period, len(weights)), sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    units = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[:period - sum(units.values())]:
-        units[s] += 1
-    return units
-
-
-def period_slots(units: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in one period, by earliest deadline first."""
-    period = sum(units.values())
-    waiting = [(0, s, 0) for s in units]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in units}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // units[s]), s, k))
-        _, s, k = heapq.heappop(ready)
-        slots[s].append(slot)
-        if k + 1 < units[s]:
-            heapq.heappush(waiting, ((k + 1) * period // units[s], s, k + 1))
-    return slots
-
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, array]:
+    """The slot of each block of each source, by earliest deadline first.
 
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> list[dict]:
-    """The phases of each source: which of its blocks run from which slot on, and how."""
-    left, done, start, plan = dict(blocks), dict.fromkeys(blocks, 0), 0, []
+    A source of weight 0 runs after all others.
+    """
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    left, start = {s: n for s, n in blocks.items() if n}, 0
+    slots = {s: array("q") for s in blocks}
     while left:
-        units = whole_units({s: weights[s] for s in left}, period)
-        slots, length = period_slots(units), sum(units.values())
-        until = min((n - 1) // units[s] * length + slots[s][(n - 1) % units[s]] + 1 for s, n in left.items())
-        rounds, rest = divmod(until, length)
-        for s in list(left):
-            n = rounds * units[s] + bisect_left(slots[s], rest)
-            plan.append({"source": s, "first": done[s], "last": done[s] + n, "start": start,
-                         "period": length, "slots": slots[s]})
-            done[s] += n
-            left[s] -= n
+        units = {s: int(exact[s] * scale) for s in left if exact[s]} or dict.fromkeys(left, 1)
+        total, slot = sum(units.values()), start
+        waiting = [(0, s, 0) for s in units]
+        heapq.heapify(waiting)
+        ready: list[tuple[int, str, int]] = []
+        while True:
+            while waiting and waiting[0][0] <= slot - start:
+                _, s, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(k + 1) * total // units[s]), s, k))
+            _, s, k = heapq.heappop(ready)
+            slots[s].append(slot)
+            slot += 1
+            left[s] -= 1
             if not left[s]:
                 del left[s]
-        start += until
-    return plan
+                break
+            heapq.heappush(waiting, ((k + 1) * total // units[s], s, k + 1))
+        start = slot
+    return slots
+
+
+def _slot_rows(slots: Mapping[str, array]) -> pa.Table:
+    """Runs of slots: the source, the first block and the slots from it on."""
+    runs = [(s, k, np.frombuffer(mine, np.int64)[k:k + SLOTS_A_ROW])
+            for s, mine in slots.items() for k in range(0, len(mine), SLOTS_A_ROW)]
+    return pa.table({"source": pa.array([r[0] for r in runs], pa.string()), "first": pa.array([r[1] for r in runs], pa.int64()),
+                     "slots": pa.array([r[2] for r in runs], pa.list_(pa.int64()))})
 
 
 def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id",
@@ -90,7 +82,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     mix_block (of the source), mix_slot (of the schedule) and mix_position
     (unique, rising with the slot; partly filled last blocks leave gaps).  A
     null source counts as the empty name; null and repeated ids are allowed.
-    Only a row count per source reaches Spark's driver.
+    Spark's driver gets a row count per source and computes the slots, 8 bytes
+    for each block.
     """
     rows = docs.drop("mix_block", "mix_slot", "mix_position").select(
         F.struct("*").alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
@@ -99,19 +92,11 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     if weights is None:
         weights = {s: n ** smoothing for s, n in counts.items()}
     least = min(weights.values(), default=1.0)
-    plan = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {s: weights.get(s, least) for s in counts})
-    phases = (docs.sparkSession.range(1).select(F.explode(F.from_json(
-        F.lit(json.dumps(plan)), "array<struct<source string, first bigint, last bigint, start bigint, "
-                                 "period bigint, slots array<bigint>>>")).alias("phase"))
-        .groupBy("phase.source").agg(F.collect_list("phase").alias("phases")))
+    slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {s: weights.get(s, least) for s in counts})
+    places = (docs.sparkSession.createDataFrame(_slot_rows(slots))
+              .select("source", "first", F.posexplode("slots").alias("at", "slot"))
+              .select("source", (F.col("first") + F.col("at")).alias("block"), "slot"))
     numbered = number_rows(rows, "source", [F.xxhash64("id"), F.col("id")], "rank")
-    block = F.floor(F.col("rank") / block_rows)
-    phase = F.element_at(F.filter("phases", lambda p: (p["first"] <= block) & (block < p["last"])), 1)
-    since, units = F.col("block") - F.col("phase.first"), F.size("phase.slots")
-    slot = (F.col("phase.start") + F.floor(since / units) * F.col("phase.period")
-            + F.element_at("phase.slots", (since % units + 1).cast("int")))
-    return (numbered.join(phases, "source")
-            .select("row", "rank", block.alias("block"), phase.alias("phase"))
-            .select("row", "block", slot.alias("slot"), (F.col("rank") % block_rows).alias("inside"))
+    return (numbered.withColumn("block", F.floor(F.col("rank") / block_rows)).join(places, ["source", "block"])
             .select("row.*", F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot"),
-                    (F.col("slot") * block_rows + F.col("inside")).alias("mix_position")))
+                    (F.col("slot") * block_rows + F.col("rank") % block_rows).alias("mix_position")))

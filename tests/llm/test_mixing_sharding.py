@@ -5,29 +5,39 @@ from __future__ import annotations
 import itertools
 import random
 import zlib
+from fractions import Fraction
 
-from stakeflow.llm.mixing import mix_sources, period_slots, schedule, whole_units
+from stakeflow.llm.mixing import mix_sources, schedule
 from stakeflow.llm.sharding import contiguous_cuts, shard_texts, smallest_capacity
 
 
+def _largest_deviation(weights, slots, length):
+    """Of any source in any prefix of the mix, in blocks, from the weights as given."""
+    total, worst = sum(map(Fraction, weights.values())), 0
+    for s, mine in slots.items():
+        share = Fraction(weights[s]) / total
+        for k, slot in enumerate(x for x in mine if x < length):
+            worst = max(worst, abs(k - slot * share), abs(k + 1 - (slot + 1) * share))
+    return worst
+
+
 def test_sources_stay_within_one_block_of_their_weight():
     rng = random.Random(2)
-    for _ in range(30):
-        units = whole_units({f"s{i}": rng.random() ** 3 + 1e-4 for i in range(rng.randint(1, 12))}, 200)
-        slots = period_slots(units)
-        assert sorted(itertools.chain(*slots.values())) == list(range(sum(units.values())))
-        for s, mine in slots.items():
-            for t in range(201):
-                assert abs(sum(x < t for x in mine) - t * units[s] / 200) < 1
+    cases = [({f"s{i}": rng.random() ** 3 + 1e-4 for i in range(rng.randint(1, 12))}, 200) for _ in range(30)]
+    cases = [(weights, dict.fromkeys(weights, n)) for weights, n in [*cases, ({"a": .5, "b": .3, "c": .15, "d": .05}, 20_000)]]
+    many = {f"s{i}": 1 + i % 7 for i in range(1500)}
+    for weights, blocks in [*cases, (many, {s: 4 * w for s, w in many.items()})]:
+        slots = schedule(blocks, weights)
+        together = min(mine[-1] for mine in slots.values())     # until the first source runs out
+        assert _largest_deviation(weights, slots, together) < 1
 
 
 def test_schedule_runs_every_block_once():
-    blocks = {"a": 700, "b": 33, "c": 1}
-    taken = []
-    for p in schedule(blocks, {"a": 1, "b": 2, "c": 1}, 20):
-        n = len(p["slots"])
-        taken += [p["start"] + k // n * p["period"] + p["slots"][k % n] for k in range(p["last"] - p["first"])]
-    assert sorted(taken) == list(range(734))
+    blocks = {"a": 700, "b": 33, "c": 1, "d": 5, "e": 0}
+    slots = schedule(blocks, {"a": 1, "b": 2, "c": 1, "d": 0, "e": 1})
+    assert {s: len(mine) for s, mine in slots.items()} == blocks
+    assert sorted(itertools.chain(*slots.values())) == list(range(739))
+    assert all(list(mine) == sorted(mine) for mine in slots.values()) and list(slots["d"]) == list(range(734, 739))
 
 
 def test_mix_keeps_all_rows(spark):
