@@ -1,9 +1,12 @@
 """Find credentials in texts: fixed patterns, and a small network for the rest.
 
 Patterns find assignments to credential names, access keys and long
-hexadecimal strings.  Every other long run of key characters is a candidate,
-which a character convolutional network judges together with the text around
-it.  The network is trained here, on findings labelled by the patterns: what a
+hexadecimal strings.  Other long runs of key characters, and shorter ones after a
+name that suggests a credential, are candidates.  A character convolutional
+network judges them together with the text around them.  It looks at all of a
+long candidate, part by part, and the highest score counts.
+
+The network is trained here, on findings labelled by the patterns: what a
 pattern found is a secret, other candidates are not.  Half of the secrets are
 also shown without their surroundings, so that the characters themselves count.
 
@@ -31,8 +34,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _DIGIT = re.compile(r"[0-9]")
+_NAMED = re.compile(r"""(?ai:pass|pwd|key|auth|cred|login|private|secret|token)[A-Za-z0-9_-]{0,20}["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?"""
+                    r"""([^\s"'<>,;]{6,})""")
 
 BEFORE, INSIDE, AFTER = 16, 40, 8
+STEP = 10      # from one part of a long candidate to the next
 _WIDTH = BEFORE + INSIDE + AFTER
 _CLASSES = 10
 
@@ -60,8 +66,16 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Runs of at least 16 key characters with a digit."""
-    return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    """Runs of at least 16 key characters with a digit, and runs of 6 after a name that suggests a credential."""
+    named = [m.span(1) for m in _NAMED.finditer(text)]
+    runs = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
+    return sorted(named + [(s, e) for s, e in runs if not any(s < f and b < e for b, f in named)])
+
+
+def parts(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping parts of a candidate that each fit a view; the last one ends with it."""
+    last = max(start, end - INSIDE)
+    return [(s, min(end, s + INSIDE)) for s in [*range(start, last, STEP), last]]
 
 
 def view(text: str, start: int, end: int, context: bool = True) -> np.ndarray:
@@ -202,17 +216,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             base = [pattern_spans(t) for t in texts]
-            rows, places, views = [], [], []
+            rows, places, views, owner = [], [], [], []
             for i, text in enumerate(texts if net else ()):
                 for start, end in candidate_spans(text):
                     if not any(start < e and s < end for s, e, _ in base[i]):
                         rows.append(i)
                         places.append((start, end, 3))
-                        views.append(view(text, start, end))
-            added: dict[int, list[Span]] = {}
+                        for s, e in parts(start, end):
+                            views.append(view(text, s, e))
+                            owner.append(len(places) - 1)
+            highest = np.zeros(len(places))
             for k in range(0, len(views), 1024):
-                for i in np.flatnonzero(net.probability(np.array(views[k:k + 1024])) >= net.threshold).tolist():
-                    added.setdefault(rows[k + i], []).append(places[k + i])
+                np.maximum.at(highest, owner[k:k + 1024], net.probability(np.array(views[k:k + 1024])))
+            added: dict[int, list[Span]] = {}
+            for i in np.flatnonzero(highest >= net.threshold).tolist() if net else ():
+                added.setdefault(rows[i], []).append(places[i])
             spans = [sorted(b + added[i], key=lambda s: (s[0], s[2])) if i in added else b for i, b in enumerate(base)]
             counts = [[sum(k == kind for _, _, k in s) for s in spans] for kind in range(len(KINDS))]
             yield pa.RecordBatch.from_arrays(

@@ -11,7 +11,7 @@ import string
 
 import numpy as np
 
-from stakeflow.llm.secrets import candidate_spans, find_secrets, pattern_spans, train, view
+from stakeflow.llm.secrets import candidate_spans, find_secrets, parts, pattern_spans, train, view
 
 
 def test_patterns():
@@ -61,3 +61,11 @@ def test_spans_of_documents(spark):
     assert candidate_spans("no digits in thislongrunofletters") == []
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(empty).count() == 0
+
+
+def test_candidates_are_seen_whole():
+    text = "post to hooks.example/com/services/T00000000/B00000000/aB3dE5gH7jK9mN1pQ3sT5vX7 or use pwd: hunter.x"
+    (start, end), short = candidate_spans(text)
+    assert text[slice(*short)] == "hunter.x"
+    assert any(s <= end - 24 and e == end for s, e in parts(start, end))
+    assert parts(5, 20) == [(5, 20)] and parts(0, 55) == [(0, 40), (10, 50), (15, 55)]
