@@ -6,18 +6,21 @@ name that suggests a credential, are candidates.  A character convolutional
 network judges them together with the text around them.  It looks at all of a
 long candidate, part by part, and the highest score counts.
 
-The network is trained here, on findings labelled by the patterns: what a
-pattern found is a secret, other candidates are not.  Half of the secrets are
-also shown without their surroundings, so that the characters themselves count.
+The network is trained here.  Its secrets are what the patterns found, and
+generated keys of other formats.  Its harmless runs are those made of plain words
+and numbers, found or generated.  Generated runs stand in surroundings taken from the
+texts.  Candidates that may be secrets of an unknown format are not trained on.
 
-The network's scores are calibrated on findings held back from training.  The
-threshold is the highest that still finds ``recall`` of the secrets among them.
+Scores are calibrated on key formats held back from training.  The threshold is
+the highest that still finds ``recall`` of those keys.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +39,9 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _DIGIT = re.compile(r"[0-9]")
 _NAMED = re.compile(r"""(?ai:pass|pwd|key|auth|cred|login|private|secret|token)[A-Za-z0-9_-]{0,20}["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?"""
                     r"""([^\s"'<>,;]{6,})""")
+_PART = r"(?:[0-9]+|[A-Za-z][a-z]{0,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4})"
+_HARMLESS = re.compile(rf"[+/_-]*{_PART}(?:[+/_-]+{_PART})*[+/_-]*=*[.:!?)]*|[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}")
+_WORD = re.compile(r"\b[A-Za-z][a-z]{2,11}\b")
 
 BEFORE, INSIDE, AFTER = 16, 40, 8
 STEP = 10      # from one part of a long candidate to the next
@@ -129,12 +135,15 @@ class Network:
                 np.array(error.sum())]
 
 
-def train(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, filters: int = 16, epochs: int = 12) -> Network:
-    """Fit on three quarters of the rows; calibrate and set the threshold on the rest."""
+def train(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, filters: int = 16, epochs: int = 12,
+          held_out: np.ndarray | None = None) -> Network:
+    """Fit on some of the rows; calibrate and set the threshold on those ``held_out``, by default a quarter."""
     rng = np.random.default_rng(11)
     order = rng.permutation(len(labels))
-    views, labels = views[order], labels[order].astype(np.float32)
     held = len(labels) // 4
+    if held_out is not None:
+        order, held = order[np.argsort(~held_out[order], kind="stable")], int(held_out.sum())
+    views, labels = views[order], labels[order].astype(np.float32)
     net = Network(rng.normal(0, 0.2, (5 * _CLASSES, filters)).astype(np.float32), np.zeros(filters, np.float32),
                   rng.normal(0, 0.2, 2 * filters).astype(np.float32))
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (net.filters, net.offsets, net.weights, np.zeros(()))]
@@ -160,14 +169,48 @@ def train(views: np.ndarray, labels: np.ndarray, recall: float = 0.98, filters:
     return net
 
 
-def labelled_findings(texts: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """A fixed sample of about ``rows`` findings of all texts: (views, labels)."""
+_ALNUM = string.ascii_letters + string.digits
+_LOWER, _UPPER = string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits
+# What comes before a generated key, inside the run or as a name; its characters; its shortest and longest length.
+_FORMATS = (("", "ghp_", _ALNUM, 36, 36), ("", "", _ALNUM + "+/", 24, 44), ("", "", _LOWER, 20, 40), ("", "", _UPPER, 20, 32),
+            ("", "com/services/T0000/B0000/", _ALNUM, 20, 28), ("", "xoxb-", _ALNUM, 24, 40),
+            ("pwd: ", "", _ALNUM + "!#$%&*", 8, 14), ("auth=", "", _LOWER, 8, 15))
+_HELD_OUT_FORMATS = (("", "sk_live_", _ALNUM, 24, 24), ("", "", _ALNUM + "_-", 43, 43), ("", "api/v2/hooks/2024/", _ALNUM, 24, 32),
+                     ("login_key = ", "", _ALNUM, 8, 12))
+
+
+def generated_runs(surroundings: list[str], formats=_FORMATS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """A made-up key and a harmless run in each of the surroundings: (views, labels)."""
+    rng, views, labels = random.Random(seed), [], []
+    for around in surroundings:
+        before, after = around[:BEFORE], around[BEFORE:]
+        name, lead, chars, shortest, longest = rng.choice(formats)
+        key = lead + "".join(rng.choices(chars, k=rng.randint(shortest, longest)))
+        words = _WORD.findall(around) or ["part"]
+        number = str(rng.randrange(10 ** rng.choice((1, 2, 4))))
+        harmless = rng.choice((
+            ("", "".join(rng.choices(string.digits, k=rng.randint(16, 20)))),
+            ("", rng.choice("-_/").join([*rng.choices(words, k=rng.randint(3, 9)), number])),
+            ("", f"20{rng.randrange(10, 30)}/{rng.randrange(10, 13)}/{number}/" + "-".join(rng.choices(words, k=4))),
+            (rng.choice(("pwd: ", "auth=", "login_key = ", "key: ")), rng.choice(words).ljust(6, "e"))))
+        for label, (name, run) in ((1, (name, key)), (0, harmless)):
+            text, start = before + name + run + after, len(before + name)
+            shown = parts(start, start + len(run))
+            for s, e in shown[-1:] if label else shown:      # a key ends its run
+                views.append(view(text, s, e))
+                labels.append(label)
+    return np.array(views, np.uint8).reshape(-1, _WIDTH), np.array(labels, np.float32)
+
+
+def labelled_findings(texts: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """About ``rows`` findings of all texts, and as many generated runs: (views, labels, held out)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             views, labels = [], []
             for text in batch.column(1).to_pylist():
-                spans = candidate_spans(text or "")
-                base = pattern_spans(text) if text else []
+                if not text:
+                    continue
+                spans, base = candidate_spans(text), pattern_spans(text)
                 for start, end, kind in base:
                     if kind == 0:
                         start = max((s for s, e in spans if start <= s < end), default=None)
@@ -176,18 +219,29 @@ def labelled_findings(texts: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.n
                     views += [view(text, start, end).tobytes(), view(text, start, end, False).tobytes()]
                     labels += [1, 1]
                 for start, end in spans:
-                    if not any(start < e and s < end for s, e, _ in base):
-                        views += [view(text, start, end).tobytes(), view(text, start, end, False).tobytes()]
-                        labels += [0, 0]
+                    if _HARMLESS.fullmatch(text, start, end) and not any(start < e and s < end for s, e, _ in base):
+                        for s, e in parts(start, end):
+                            views += [view(text, s, e).tobytes(), view(text, s, e, False).tobytes()]
+                            labels += [0, 0]
+                gap = text.find(" ", len(text) // 2) + 1
+                views.append((text[max(0, gap - BEFORE):gap].rjust(BEFORE) + " " + text[gap:gap + AFTER]).encode())
+                labels.append(2)
             yield pa.RecordBatch.from_arrays([pa.array(views, pa.binary()), pa.array(labels, pa.int32())],
                                              names=["view", "label"])
 
     found = texts.mapInArrow(run, "view binary, label int").distinct().checkpoint(eager=True)
     sizes = {r["label"]: r["n"] for r in found.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    halves = F.when(F.col("label") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1))
-    sample = found.where(F.pmod(F.xxhash64("view"), halves) < rows // 2).orderBy("view", "label").collect()
-    views = np.frombuffer(b"".join(bytes(r["view"]) for r in sample), np.uint8).reshape(-1, _WIDTH)
-    return views, np.array([r["label"] for r in sample], np.float32)
+    size = F.when(F.col("label") == 1, sizes.get(1, 1)).when(F.col("label") == 0, sizes.get(0, 1)).otherwise(sizes.get(2, 1))
+    sample = found.where(F.pmod(F.xxhash64("view"), size) < rows // 2).orderBy("view", "label").collect()
+    real = [r for r in sample if r["label"] < 2]
+    around = [bytes(r["view"]).decode() for r in sample if r["label"] == 2]
+    around = random.Random(3).choices(around, k=rows // 2) if around else []
+    cut = len(around) // 4
+    sets = [(np.frombuffer(b"".join(bytes(r["view"]) for r in real), np.uint8).reshape(-1, _WIDTH),
+             np.array([r["label"] for r in real], np.float32)),
+            generated_runs(around[cut:]), generated_runs(around[:cut], _HELD_OUT_FORMATS, 6)]
+    return (np.concatenate([v for v, _ in sets]), np.concatenate([n for _, n in sets]),
+            np.repeat([False, False, True], [len(n) for _, n in sets]))
 
 
 def _joined(spans: list[Span]) -> str:
@@ -204,13 +258,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     with the end exclusive, ordered by start and kind.  Null texts are empty.
     Null and repeated ids are returned as they are; other columns are ignored.
 
-    The network learns from about ``labelled_rows`` findings.  Without both
-    secrets and others among them, only the patterns are used.
+    The network learns from about ``labelled_rows`` findings and as many generated runs.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    views, labels = labelled_findings(texts, labelled_rows)
-    net = train(views, labels, recall) if 0 < labels.sum() < len(labels) else None
+    views, labels, held_out = labelled_findings(texts, labelled_rows)
+    net = train(views, labels, recall, held_out=held_out) if 0 < labels.sum() < len(labels) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

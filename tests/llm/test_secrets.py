@@ -69,3 +69,20 @@ def test_candidates_are_seen_whole():
     assert text[slice(*short)] == "hunter.x"
     assert any(s <= end - 24 and e == end for s, e in parts(start, end))
     assert parts(5, 20) == [(5, 20)] and parts(0, 55) == [(0, 40), (10, 50), (15, 55)]
+
+
+def test_unlabelled_keys_of_other_formats(spark):
+    rng = random.Random(8)
+    chars = string.ascii_letters + string.digits
+    leads = ["ghp_", "", "com/services/T00000000/B00000000/", "pwd: "]
+    rows = []
+    for i in range(400):
+        lead = leads[i % 4]
+        key = "".join(rng.choices(chars, k=10 if lead == "pwd: " else 24)) + "7"
+        rows.append((i, f"send it to {lead}{key} before noon"))
+        rows.append((1000 + i, f"see page-{i}-of-the-long-report-from-part-{i % 7} before noon, login: required"))
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for kind in range(4):
+        assert sum(r.n_model > 0 for r in found if r.doc_id < 1000 and r.doc_id % 4 == kind) >= 90
+    flagged = [r.spans for r in found if r.doc_id >= 1000 and r.n_model]
+    assert len(flagged) < 20, flagged[:5]
