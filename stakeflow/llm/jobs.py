@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeflow.llm.collocations import collocations
 from stakeflow.llm.decontamination import find_leaks
+from stakeflow.llm.infilling import infilling_digests
 from stakeflow.llm.language_model import score_texts
 from stakeflow.llm.line_dedup import similar_lines
 from stakeflow.llm.mixing import mix_sources
@@ -16,6 +18,7 @@ from stakeflow.llm.near_dedup import near_duplicates
 from stakeflow.llm.passages import remove_repeats
 from stakeflow.llm.repetition import repetition_quality
 from stakeflow.llm.secrets import find_secrets
+from stakeflow.llm.set_join import join_documents
 from stakeflow.llm.sharding import shard_texts
 from stakeflow.llm.warc import archive_pages
 from stakeflow.sources.tables import read_table
@@ -72,3 +75,18 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that match an earlier line."""
     return similar_lines(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest 2,000 collocations of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document in its form for fill-in-the-middle training, and as rebuilt from it."""
+    return infilling_digests(read_table(spark, data_dir, "documents"))
+
+
+def documents_joined_by_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose four-word n-gram sets have a similarity of at least 0.85."""
+    return join_documents(read_table(spark, data_dir, "documents"), ngram_words=4, percent=85)
