@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from stakeflow.llm.words import mix, shingle_sets, signed, slices
 from stakeflow.operators.graph import link_components
 
 FRAGMENTS = 16            # cuts of the global order
+BITMAP_BITS = 27          # a bitmap of keys takes 2**27 bits, 16 MB
 PROBE = 4                 # one n-gram in so many shows which sets can't have a partner
 SMALL = 64                # sets sharing an n-gram that are compared pair by pair
 BLOCK_SETS = 2048         # sets and n-grams of one block of a larger group
@@ -37,11 +39,16 @@ BLOCK_TOKENS = 1 << 20
 COLUMNS = 1024            # n-grams compared at once within a block
 
 
-def _shingles(size: int, probe: int):
-    """Adds the size of each text's set, two hashes of the whole set and the n-grams that are 0 modulo ``probe``."""
+def _sets(size: int, probe: int, wanted: Broadcast | None = None):
+    """Rows (id, key, text) with the size of each text's set, two hashes of the set and its n-grams that are 0 modulo ``probe``.
+
+    With ``wanted``, only rows whose key has its bit there.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.select([name for name in batch.schema.names if name != "text"])
+            if wanted:
+                at = batch["key"].to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+                batch = batch.filter(pa.array(wanted.value[at >> np.uint64(6)] >> (at & np.uint64(63)).view(np.int64) & 1 != 0))
             for part in slices(batch["text"]):
                 sets = list(shingle_sets(part, size))
                 keys = np.array([(s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s), initial=np.uint64(0)))
@@ -49,33 +56,49 @@ def _shingles(size: int, probe: int):
                 picked = [s[s % np.uint64(probe) == 0] for s in sets] if probe > 1 else sets
                 ends = np.cumsum([0, *map(len, picked)])
                 yield pa.RecordBatch.from_arrays([
-                    *others.slice(part.first, len(part)).columns,
-                    pa.array([len(s) for s in sets], pa.int64()),
+                    *(batch[c].slice(part.first, len(part)) for c in ("id", "key")), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(signed(keys[:, 0].copy())), pa.array(signed(keys[:, 1].copy())),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(np.concatenate(picked))))],
-                    names=[*others.schema.names, "n", "key_a", "key_b", "tokens"])
+                    names=["id", "key", "n", "key_a", "key_b", "tokens"])
     return run
 
 
-def _ordered(sets: DataFrame, percent: int) -> DataFrame:
-    """Every n-gram that several sets have: (node, n, token, rank), rare ones with a low rank.
+def _bitmap(keys: DataFrame) -> Broadcast:
+    """The leading bits of all keys; what comes to the driver has a fixed greatest size."""
+    at = f"shiftrightunsigned(key, {64 - BITMAP_BITS})"
+    slots = (keys.groupBy(F.expr(f"{at} div 64").alias("slot"))
+             .agg(F.expr(f"bit_or(shiftleft(1L, cast({at} % 64 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
 
-    Sets that share too few n-grams with all others together are left out.
-    """
-    tokens = sets.select("node", "n", F.explode("tokens").alias("token"))
+
+def _with_partners(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """``sets`` (node, n, ...) without those that have too many of ``tokens`` (node, token) alone to be like another."""
+    own = (tokens.groupBy("token").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+           .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    return (sets.join(own, "node", "left")
+            .where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n")).drop("own"))
+
+
+def _ordered(sets: DataFrame) -> DataFrame:
+    """The n-grams that several sets have, rare ones first: (node, n, grams), with grams an array of (rank, token)."""
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
     uses = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     rank = F.shiftleft(F.least("uses", F.lit(2**30)), 32) + F.shiftrightunsigned("token", 32)
-    shared = tokens.join(uses, "token").select("node", "n", "token", rank.alias("rank"))
-    enough = shared.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"))
-    enough = enough.where(100 * F.col("shared") >= percent * F.col("n")).select("node", "shared")
-    return stored(shared.join(enough, "node"))
+    grams = (tokens.join(uses, "token").groupBy("node")
+             .agg(F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "token"))).alias("grams")))
+    return stored(sets.select("node", "n").join(grams, "node"))
 
 
 def _segments(ordered: DataFrame) -> DataFrame:
     """The sets cut along the global order: (node, fragment, segment)."""
-    cuts = ordered.agg(F.percentile_approx("rank", [i / FRAGMENTS for i in range(1, FRAGMENTS)], 1000)).first()[0] or []
-    fragment = sum(((F.col("rank") > cut).cast("int") for cut in cuts), F.lit(0))
-    return stored(ordered.groupBy("node", fragment.alias("fragment")).agg(F.collect_list("token").alias("segment")))
+    ranks = ordered.select(F.explode("grams.rank").alias("rank"))
+    cuts = ranks.agg(F.percentile_approx("rank", [i / FRAGMENTS for i in range(1, FRAGMENTS)], 1000)).first()[0] or []
+    ends = [-1, *cuts, 2**63 - 1]
+    segments = [F.expr(f"struct({i} as fragment, filter(grams, g -> g.rank > {low} and g.rank <= {high}).token as segment)")
+                for i, (low, high) in enumerate(zip(ends, ends[1:]))]
+    return stored(ordered.select("node", F.inline(F.array(*segments))).where(F.size("segment") > 0))
 
 
 def _prefixes(ordered: DataFrame, percent: int) -> DataFrame:
@@ -83,12 +106,11 @@ def _prefixes(ordered: DataFrame, percent: int) -> DataFrame:
 
     ``pos`` is the place in the set's whole order, where n-grams of its own come first.
     """
-    first = F.col("n") - F.col("shared")
+    shared = F.size("grams")
     least = F.expr(f"({percent} * n + 99) div 100")
-    return (ordered.groupBy("node", "n", "shared").agg(F.sort_array(F.collect_list(F.struct("rank", "token"))).alias("order"))
-            .select("node", "n", first.alias("first"), F.posexplode(
-                F.slice("order", F.lit(1), F.greatest(F.lit(0), F.col("shared") - least + 1).cast("int"))).alias("at", "gram"))
-            .select("node", "n", F.col("gram.token").alias("token"), (F.col("first") + F.col("at")).alias("pos")))
+    first = F.slice("grams", F.lit(1), F.greatest(F.lit(0), shared - least + 1).cast("int"))
+    return (ordered.select("node", "n", (F.col("n") - shared).alias("own"), F.posexplode(first).alias("at", "gram"))
+            .select("node", "n", F.col("gram.token").alias("token"), (F.col("own") + F.col("at")).alias("pos")))
 
 
 def _possible(percent: int) -> Column:
@@ -151,8 +173,7 @@ def _links_in_large_groups(members: DataFrame, ordered: DataFrame, percent: int)
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_TOKENS))
     groups = members.groupBy("token").agg(blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    sets = (ordered.join(members.select("node").distinct(), "node", "left_semi")
-            .groupBy("node").agg(F.collect_list("token").alias("tokens")))
+    sets = ordered.select("node", F.col("grams.token").alias("tokens"))
     copies = (members.join(groups, "token").withColumn("block", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
               .select("token", "node", "n", "component", "block",
@@ -203,23 +224,21 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     its component is null if it has no other id.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    found = "n bigint, key_a bigint, key_b bigint, tokens array<bigint>"
-    marked = stored(texts.mapInArrow(_shingles(ngram_words, PROBE), f"id {id_type}, text_key bigint, {found}"))
+    texts = texts.select("id", F.xxhash64("id", "text").alias("key"), "text")
+    columns = f"id {docs.schema[id_col].dataType.simpleString()}, key bigint, n bigint, key_a bigint, key_b bigint, tokens array<bigint>"
+    marked = stored(texts.mapInArrow(_sets(ngram_words, PROBE), columns))
 
+    # Equal sets are one node; one of their texts stands for all.
     keys = ["key_a", "key_b", "n"]
-    sets = stored(marked.where("n > 0").groupBy(*keys).agg(F.min("id").alias("low"), F.min("text_key").alias("text_key"))
+    sets = stored(marked.where("n > 0").groupBy(*keys).agg(F.min("id").alias("low"), F.min("key").alias("key"))
                   .withColumn("node", F.monotonically_increasing_id()))
-    # N-grams that only one set has; beyond this share no other set can be alike.
-    own = (marked.select("key_a", F.explode("tokens").alias("token")).groupBy("token")
-           .agg(F.min("key_a").alias("key_a"), F.max("key_a").alias("last")).where("key_a = last")
-           .groupBy("key_a").agg(F.count(F.lit(1)).alias("own")))
-    open_sets = (sets.join(own, "key_a", "left")
-                 .where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n")).select("text_key", "node"))
-    whole = texts.join(open_sets, "text_key").select("node", "text").dropDuplicates(["node"])
-    whole = whole.mapInArrow(_shingles(ngram_words, 1), f"node bigint, {found}")
-    components = _components(_ordered(whole, percent), percent)
+    probes = marked.select(F.col("key_a").alias("node"), F.explode("tokens").alias("token"))
+    likely = stored(_with_partners(sets.select("key", F.col("node").alias("of"), F.col("key_a").alias("node"), "n"), probes, percent)
+                    .select("key", F.col("of").alias("node")))
+    whole = stored(texts.mapInArrow(_sets(ngram_words, 1, _bitmap(likely)), columns)
+                   .join(likely, "key").select("node", "n", "tokens").dropDuplicates(["node"]))
+    whole = _with_partners(whole, whole.select("node", F.explode("tokens").alias("token")), percent)
+    components = _components(_ordered(whole), percent)
 
     sets = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = sets.groupBy("component").agg(F.min("low").alias("component_id"))

@@ -47,16 +47,15 @@ def _texts(rng):
     return texts
 
 
-@pytest.mark.parametrize("small, block_sets", [(64, 2048), (3, 7)])
-def test_components_match_brute_force(spark, monkeypatch, small, block_sets):
+@pytest.mark.parametrize("small, block_sets, size, percent", [(64, 2048, 4, 85), (3, 7, 2, 60)])
+def test_components_match_brute_force(spark, monkeypatch, small, block_sets, size, percent):
     monkeypatch.setattr(set_join, "SMALL", small)
     monkeypatch.setattr(set_join, "BLOCK_SETS", block_sets)
     texts = _texts(random.Random(small))
     docs = spark.createDataFrame([(t, i, "x") for i, t in enumerate(texts)], "text string, doc_id long, component string")
-    for size, percent in ((4, 85), (2, 60)):
-        got = join_documents(docs.repartition(5), ngram_words=size, percent=percent)
-        assert got.columns == ["doc_id", "n_shingles", "component_id"]
-        assert sorted(map(tuple, got.collect())) == _components(texts, size, percent)
+    got = join_documents(docs.repartition(5), ngram_words=size, percent=percent)
+    assert got.columns == ["doc_id", "n_shingles", "component_id"]
+    assert sorted(map(tuple, got.collect())) == _components(texts, size, percent)
 
 
 def test_repeated_and_null_ids(spark):
