@@ -19,14 +19,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeflow.llm.bitmaps import bitmap_of, empty_bitmap, has, packed, unpacked
 from stakeflow.llm.storage import stored
 from stakeflow.llm.words import mix, run_hash, running_hash, signed, slices
 
-BITMAP_BITS = 27          # the bitmap of proposals takes 2**27 bits, 16 MB
 SAMPLE_SHARE = 1 / 8      # of the texts, to propose phrases
 FLUSH = 1 << 22           # phrases that a task gathers before it sums them up
 
@@ -59,11 +58,6 @@ def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
         yield lang.as_py(), batch["text"].filter(pc.equal(batch["lang"], lang))
 
 
-def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) != 0
-
-
 def _summed(lang: str, size: int, found: list[np.ndarray]) -> pa.RecordBatch:
     keys, heads, tails = np.concatenate(found, axis=1)
     order = np.argsort(keys)
@@ -76,12 +70,13 @@ def _summed(lang: str, size: int, found: list[np.ndarray]) -> pa.RecordBatch:
          pa.array(uses)], names=["lang", "size", "key", "head", "tail", "uses"])
 
 
-def _counted(longest: int, before: Broadcast | None, now: Broadcast):
+def _counted(longest: int, before: bytes | None, now: bytes):
     """Counts phrases whose two parts, without the last and without the first word, are proposed now but were not before.
 
     Without ``before``, it also counts the single words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, proposed = before and unpacked(before), unpacked(now)
         found, held = {}, 0
         for batch in batches:
             for lang, texts in _by_lang(batch):
@@ -96,9 +91,9 @@ def _counted(longest: int, before: Broadcast | None, now: Broadcast):
                         heads, tails = keys[:-1], keys[1:]
                         keys = mix(heads * _NEXT + words[size - 1:] + np.uint64(size))
                         new = piece[size - 1:] == piece[:len(keys)]
-                        new &= _has(now.value, heads) & _has(now.value, tails)
+                        new &= has(proposed, heads) & has(proposed, tails)
                         if before:
-                            new &= ~(_has(before.value, heads) & _has(before.value, tails))
+                            new &= ~(has(done, heads) & has(done, tails))
                         if new.any():
                             found.setdefault((lang, size), []).append(np.stack([keys[new], heads[new], tails[new]]))
                             held += int(new.sum())
@@ -109,15 +104,15 @@ def _counted(longest: int, before: Broadcast | None, now: Broadcast):
     return run
 
 
-def _named(wanted: Broadcast):
+def _named(wanted: bytes):
     """The text of each wanted word, once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, np.ndarray] = {}
+        bitmap, seen = unpacked(wanted), {}
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for part in slices(texts):
                     starts, ends, keys, _ = _words(part)
-                    at = np.flatnonzero(_has(wanted.value, keys))
+                    at = np.flatnonzero(has(bitmap, keys))
                     keys, first = np.unique(keys[at], return_index=True)
                     new = ~np.isin(keys, seen.get(lang, np.zeros(0, np.uint64)))
                     keys, at = keys[new], at[first[new]]
@@ -130,33 +125,22 @@ def _named(wanted: Broadcast):
     return run
 
 
-def _bitmap(phrases: DataFrame, more: np.ndarray | None = None) -> np.ndarray:
-    """The leading bits of all keys as a bitmap; what comes to the driver has a fixed greatest size."""
-    at = f"shiftrightunsigned(key, {64 - BITMAP_BITS})"
-    slots = (phrases.groupBy(F.expr(f"{at} div 64").alias("slot"))
-             .agg(F.expr(f"bit_or(shiftleft(1L, cast({at} % 64 as int)))").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return bitmap.view(np.uint8) if more is None else bitmap.view(np.uint8) | more
-
-
 def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray) -> DataFrame:
     """All phrases with ``least`` uses: (lang, size, key, head, tail, uses), counted exactly.
 
     ``head`` and ``tail`` are the keys of the phrase without its last and its first word.
     Rows of size 0 have the number of all words.
     """
-    share = texts.sparkSession.sparkContext.broadcast
-    before, now, passes = None, share(proposed), []
+    before, passes = None, []
     while True:
-        counts = (texts.mapInArrow(_counted(longest, before, now), _COUNTS).groupBy("lang", "size", "key")
+        counts = (texts.mapInArrow(_counted(longest, before, packed(proposed)), _COUNTS).groupBy("lang", "size", "key")
                   .agg(F.min("head").alias("head"), F.min("tail").alias("tail"), F.sum("uses").alias("uses")))
         passes.append(stored(counts.where(F.col("uses") >= least)))
         frequent = reduce(DataFrame.union, passes)
-        wider = _bitmap(frequent.where(F.col("size").between(1, longest - 1)), now.value)
-        if (wider == now.value).all():
+        wider = proposed | bitmap_of(frequent.where(F.col("size").between(1, longest - 1)))
+        if (wider == proposed).all():
             return frequent
-        before, now = now, share(wider)
+        before, proposed = packed(proposed), wider
 
 
 def _with_parts(frequent: DataFrame, words: DataFrame, longest: int) -> list[DataFrame]:
@@ -200,14 +184,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text"))
-    nothing = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
     expected = SAMPLE_SHARE * least
     # Low enough for the sample to miss few phrases; those it misses cost a pass.
-    proposed = _frequent(texts.sample(SAMPLE_SHARE, seed=11), max(2, int(expected - 2 * expected ** 0.5)), longest - 1, nothing)
-    frequent = _frequent(texts, least, longest, _bitmap(proposed.where("size > 0")))
+    proposed = _frequent(texts.sample(SAMPLE_SHARE, seed=11), max(2, int(expected - 2 * expected ** 0.5)), longest - 1, empty_bitmap())
+    frequent = _frequent(texts, least, longest, bitmap_of(proposed.where("size > 0")))
 
-    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(frequent.where("size = 1")))
-    words = texts.mapInArrow(_named(wanted), "lang string, key bigint, phrase string").dropDuplicates(["lang", "key"])
+    words = texts.mapInArrow(_named(packed(bitmap_of(frequent.where("size = 1")))), "lang string, key bigint, phrase string").dropDuplicates(["lang", "key"])
     levels = _with_parts(frequent, words, longest)
     phrases = reduce(DataFrame.union, levels[1:])
     longer = reduce(DataFrame.union, (level.select("lang", F.col(part).alias("key"), F.col("uses").alias("within"))

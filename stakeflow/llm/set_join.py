@@ -22,16 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.llm.bitmaps import bitmap_of, has, packed, unpacked
 from stakeflow.llm.storage import stored
 from stakeflow.llm.words import mix, shingle_sets, signed, slices
 from stakeflow.operators.graph import link_components
 
 FRAGMENTS = 16            # cuts of the global order
-BITMAP_BITS = 27          # a bitmap of keys takes 2**27 bits, 16 MB
 PROBE = 4                 # one n-gram in so many shows which sets can't have a partner
 SMALL = 64                # sets sharing an n-gram that are compared pair by pair
 BLOCK_SETS = 2048         # sets and n-grams of one block of a larger group
@@ -39,16 +38,16 @@ BLOCK_TOKENS = 1 << 20
 COLUMNS = 1024            # n-grams compared at once within a block
 
 
-def _sets(size: int, probe: int, wanted: Broadcast | None = None):
+def _sets(size: int, probe: int, wanted: bytes | None = None):
     """Rows (id, key, text) with the size of each text's set, two hashes of the set and its n-grams that are 0 modulo ``probe``.
 
     With ``wanted``, only rows whose key has its bit there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = wanted and unpacked(wanted)
         for batch in batches:
             if wanted:
-                at = batch["key"].to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-                batch = batch.filter(pa.array(wanted.value[at >> np.uint64(6)] >> (at & np.uint64(63)).view(np.int64) & 1 != 0))
+                batch = batch.filter(pa.array(has(bitmap, batch["key"].to_numpy().view(np.uint64))))
             for part in slices(batch["text"]):
                 sets = list(shingle_sets(part, size))
                 keys = np.array([(s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s), initial=np.uint64(0)))
@@ -63,16 +62,6 @@ def _sets(size: int, probe: int, wanted: Broadcast | None = None):
     return run
 
 
-def _bitmap(keys: DataFrame) -> Broadcast:
-    """The leading bits of all keys; what comes to the driver has a fixed greatest size."""
-    at = f"shiftrightunsigned(key, {64 - BITMAP_BITS})"
-    slots = (keys.groupBy(F.expr(f"{at} div 64").alias("slot"))
-             .agg(F.expr(f"bit_or(shiftleft(1L, cast({at} % 64 as int)))").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-    return keys.sparkSession.sparkContext.broadcast(bitmap)
-
-
 def _with_partners(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """``sets`` (node, n, ...) without those that have too many of ``tokens`` (node, token) alone to be like another."""
     own = (tokens.groupBy("token").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
@@ -235,7 +224,7 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     probes = marked.select(F.col("key_a").alias("node"), F.explode("tokens").alias("token"))
     likely = stored(_with_partners(sets.select("key", F.col("node").alias("of"), F.col("key_a").alias("node"), "n"), probes, percent)
                     .select("key", F.col("of").alias("node")))
-    whole = stored(texts.mapInArrow(_sets(ngram_words, 1, _bitmap(likely)), columns)
+    whole = stored(texts.mapInArrow(_sets(ngram_words, 1, packed(bitmap_of(likely))), columns)
                    .join(likely, "key").select("node", "n", "tokens").dropDuplicates(["node"]))
     whole = _with_partners(whole, whole.select("node", F.explode("tokens").alias("token")), percent)
     components = _components(_ordered(whole), percent)
