@@ -4,8 +4,7 @@ Frequent phrases are mined in Toivonen's way.  A sample of the texts proposes
 phrases.  A pass over all texts then counts these exactly, together with their
 negative border: the phrases that aren't proposed themselves but whose parts are.
 If one of the border turns out to be frequent, longer phrases around it were not
-counted yet, and a further pass counts just those.  This ends when no frequent
-phrase is left outside the proposals, so the result doesn't depend on the sample.
+counted yet, and a further pass counts all of those.  So the result doesn't depend on the sample.
 
 Proposals reach the tasks as a bitmap of fixed size.  A phrase that shares its
 bit with another is counted needlessly, which changes no count.
@@ -70,10 +69,11 @@ def _summed(lang: str, size: int, found: list[np.ndarray]) -> pa.RecordBatch:
          pa.array(uses)], names=["lang", "size", "key", "head", "tail", "uses"])
 
 
-def _counted(longest: int, before: bytes | None, now: bytes):
+def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
     """Counts phrases whose two parts, without the last and without the first word, are proposed now but were not before.
 
-    Without ``before``, it also counts the single words.
+    Without ``before``, it also counts the single words.  With ``follow``, a part that is counted in this
+    very pass will do as well, so that nothing frequent is left uncounted.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, proposed = before and unpacked(before), unpacked(now)
@@ -86,14 +86,15 @@ def _counted(longest: int, before: bytes | None, now: bytes):
                         found.setdefault((lang, 0), []).append(np.zeros((3, len(words)), np.uint64))
                         found.setdefault((lang, 1), []).append(np.stack([words] * 3))
                         held += 2 * len(words)
-                    keys = words
+                    keys, opened = words, np.zeros(len(words), bool)
                     for size in range(2, min(longest, len(words)) + 1):
                         heads, tails = keys[:-1], keys[1:]
                         keys = mix(heads * _NEXT + words[size - 1:] + np.uint64(size))
                         new = piece[size - 1:] == piece[:len(keys)]
-                        new &= has(proposed, heads) & has(proposed, tails)
+                        new &= (has(proposed, heads) | opened[:-1]) & (has(proposed, tails) | opened[1:])
                         if before:
                             new &= ~(has(done, heads) & has(done, tails))
+                        opened = new & follow
                         if new.any():
                             found.setdefault((lang, size), []).append(np.stack([keys[new], heads[new], tails[new]]))
                             held += int(new.sum())
@@ -125,20 +126,21 @@ def _named(wanted: bytes):
     return run
 
 
-def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray) -> DataFrame:
+def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray, follow: bool) -> DataFrame:
     """All phrases with ``least`` uses: (lang, size, key, head, tail, uses), counted exactly.
 
     ``head`` and ``tail`` are the keys of the phrase without its last and its first word.
-    Rows of size 0 have the number of all words.
+    Rows of size 0 have the number of all words.  Further passes go on with what turned out frequent: one word
+    longer each, or with ``follow`` one pass up to the full length, which suits a few phrases.
     """
     before, passes = None, []
     while True:
-        counts = (texts.mapInArrow(_counted(longest, before, packed(proposed)), _COUNTS).groupBy("lang", "size", "key")
+        counts = (texts.mapInArrow(_counted(longest, before, packed(proposed), follow and before is not None), _COUNTS).groupBy("lang", "size", "key")
                   .agg(F.min("head").alias("head"), F.min("tail").alias("tail"), F.sum("uses").alias("uses")))
         passes.append(stored(counts.where(F.col("uses") >= least)))
         frequent = reduce(DataFrame.union, passes)
         wider = proposed | bitmap_of(frequent.where(F.col("size").between(1, longest - 1)))
-        if (wider == proposed).all():
+        if (wider == proposed).all() or follow and before is not None:
             return frequent
         before, proposed = packed(proposed), wider
 
@@ -186,8 +188,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                         F.col(text_col).cast("string").alias("text"))
     expected = SAMPLE_SHARE * least
     # Low enough for the sample to miss few phrases; those it misses cost a pass.
-    proposed = _frequent(texts.sample(SAMPLE_SHARE, seed=11), max(2, int(expected - 2 * expected ** 0.5)), longest - 1, empty_bitmap())
-    frequent = _frequent(texts, least, longest, bitmap_of(proposed.where("size > 0")))
+    proposed = _frequent(texts.sample(SAMPLE_SHARE, seed=11), max(2, int(expected - 2 * expected ** 0.5)), longest - 1, empty_bitmap(), False)
+    frequent = _frequent(texts, least, longest, bitmap_of(proposed.where("size > 0")), True)
 
     words = texts.mapInArrow(_named(packed(bitmap_of(frequent.where("size = 1")))), "lang string, key bigint, phrase string").dropDuplicates(["lang", "key"])
     levels = _with_parts(frequent, words, longest)
