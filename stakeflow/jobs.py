@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeflow.plans import (approx, enrichment, extraction, funds, holdings, investors, learning, portfolio,
-                            rounds, staging)
+from stakeflow.plans import (approx, enrichment, extraction, funds, holdings, investors, leads, learning,
+                            portfolio, portfolio_changes, rounds, staging)
 from stakeflow.session import job_dir, run_id
 from stakeflow.sources import org_feed as orgs
 from stakeflow.sources import tables
@@ -306,6 +306,17 @@ def extract_active_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_active_funds(tables.listing_pages(spark, data_dir))
 
 
+def fund_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All funds on the firm's site, active and realised."""
+    return extraction.fund_directory(tables.listing_pages(spark, data_dir))
+
+
+def fund_vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds and money raised per fund vintage since the firm's entries."""
+    return funds.fund_vintage_performance(tables.staged_holdings(spark, data_dir), tables.funding_rounds(spark, data_dir),
+                                          fund_directory(spark, data_dir))
+
+
 def extraction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected pages rejected by extraction, with first failing row and reason."""
     return extraction.extraction_quarantine(tables.listing_pages(spark, data_dir))
@@ -413,8 +424,20 @@ def upsert_enriched_portfolio(spark: SparkSession, data_dir: str, cutoff: str =
     return enrichment.with_changes(table, spark.read.parquet(f"{root}/changes"))
 
 
+def enriched_portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys added, removed or changed between the enrichments of the last two crawls."""
+    return portfolio_changes.enriched_portfolio_changes(
+        tables.staged_holdings(spark, data_dir), tables.funding_rounds(spark, data_dir),
+        load_org_profiles(spark, data_dir), tables.staged_funds(spark, data_dir))
+
+
 # -- models and similarity ------------------------------------------------
 
+def similar_outside_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investment leads: companies never held that describe themselves like current holdings."""
+    return leads.similar_outside_companies(tables.staged_holdings(spark, data_dir), load_org_profiles(spark, data_dir))
+
+
 def near_duplicate_org_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile lines whose descriptions are near copies (Jaccard of word 3-shingles)."""
     return learning.near_duplicate_org_descriptions(load_org_profiles(spark, data_dir))

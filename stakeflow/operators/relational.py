@@ -1,4 +1,4 @@
-"""Relational operators: unions, projections, keep-first, checked broadcast.
+"""Relational operators: unions, projections, keep-first, joins on null-safe keys.
 
 Keep-first is written as an aggregate (``min``/``max`` of a struct whose
 leading fields are the ordering) rather than as ``row_number`` over a window:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from stakeflow.functions.text import investor_list, year_month_to_date, year_start
 from stakeflow.operators.relational import asc, keep_first, latest_rows
 
-# Largest name or key set that jobs broadcast to filter a big table.
-
 # Round fields nested into a company's funding history, in output order.
 ROUND_FIELDS = ("announced_on", "investment_type", "investor_count",
                 "investor_names", "raised_amount_usd")
@@ -33,8 +31,10 @@ def latest_holdings(staged_holdings: DataFrame) -> DataFrame:
 def holding_key_rows(holdings: DataFrame, payload=("sector", "country", "entry", "exit", "SDG"),
                      count_as: str | None = None) -> DataFrame:
     """One row per (company_name, fund): the first by exit (nulls first),
-    then entry, sector, country (nulls last)."""
+    then entry, sector, country and goal tags (nulls last)."""
     order = [asc("exit", nulls_first=True), asc("entry"), asc("sector"), asc("country")]
+    if "SDG" in payload:
+        order.append(asc("SDG"))
     return keep_first(holdings, ["company_name", "fund"], order, payload=list(payload),
                       count_as=count_as)
 

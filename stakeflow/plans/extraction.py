@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.functions.text import month_year_to_date, split_tags, trim_ws, year_start
 from stakeflow.operators.html import OWN_TEXT, RowSpec, extract_page_rows
-from stakeflow.operators.relational import desc, keep_first
+from stakeflow.operators.relational import asc, desc, keep_first
 
 # The listing site and the paths the extraction handles, by page kind.
 DEFAULT_SITE = "https://www.harborline-partners.test"
@@ -23,7 +23,7 @@ ROUTES = {
     "divested": "/investments/divestments/",
     "active_funds": "/about/funds/active-funds/",
 }
-# Fetched but not extracted: reported by fetch health only.
+# Laid out like the active funds, but no part of the staged fund list.
 OTHER_ROUTES = {"realized_funds": "/about/funds/realized-funds/"}
 
 _HOLDING_FIELDS = [("company_name", 0, "span a"), ("sector", 1, "td > span"),
@@ -35,8 +35,6 @@ ROW_SPECS = {
     "active_funds": RowSpec("tbody", [("fund", 0, "a"), ("launch_year", 1, OWN_TEXT),
                                       ("size", 2, OWN_TEXT), ("status", 3, OWN_TEXT)]),
 }
-# Cells each kind reads; a shorter row rejects its page.
-MIN_CELLS = {"current": 6, "divested": 6, "active_funds": 4}
 
 
 def _kind(url, site: str, routes: dict) -> F.Column:
@@ -65,13 +63,13 @@ def route_listing_pages(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> D
     return routed_pages(listing_pages, site).select("page_id", "url", "kind", "http_status", "selected")
 
 
-def selected_pages(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    return routed_pages(listing_pages, site).where(F.col("selected"))
+def selected_pages(listing_pages: DataFrame, site: str = DEFAULT_SITE, routes: dict = ROUTES) -> DataFrame:
+    return routed_pages(listing_pages, site, routes).where(F.col("selected"))
 
 
-def page_rows(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+def page_rows(listing_pages: DataFrame, site: str = DEFAULT_SITE, routes: dict = ROUTES) -> DataFrame:
     """Raw rows of every selected page with cell texts (parsed once per page)."""
-    return extract_page_rows(selected_pages(listing_pages, site), ROW_SPECS)
+    return extract_page_rows(selected_pages(listing_pages, site, routes), ROW_SPECS)
 
 
 def listing_table_rows(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -111,27 +109,42 @@ def _rejected(typed: DataFrame) -> DataFrame:
             .select("page_id", F.col("_f.row_idx").alias("row_idx"), F.col("_f.reason").alias("reason")))
 
 
-def extracted_rows(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """Typed rows of all kinds from pages that pass their rules."""
-    typed = typed_rows(page_rows(listing_pages, site))
+def extracted_rows(listing_pages: DataFrame, site: str = DEFAULT_SITE, routes: dict = ROUTES) -> DataFrame:
+    """Typed rows from pages that pass their rules; only pages on ``routes`` are parsed."""
+    typed = typed_rows(page_rows(listing_pages, site, routes))
     return typed.join(_rejected(typed).select("page_id"), "page_id", "left_anti")
 
 
 def extract_current_holdings(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    return (extracted_rows(listing_pages, site).where(F.col("kind") == "current")
+    return (extracted_rows(listing_pages, site, {"current": ROUTES["current"]})
             .select("page_id", "row_idx", "company_name", "sector", "country", "fund", "entry", "SDG"))
 
 
 def extract_divestments(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    return (extracted_rows(listing_pages, site).where(F.col("kind") == "divested")
+    return (extracted_rows(listing_pages, site, {"divested": ROUTES["divested"]})
             .select("page_id", "row_idx", "company_name", "sector", "country", "fund", "entry", "exit"))
 
 
-def extract_active_funds(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    return (extracted_rows(listing_pages, site).where(F.col("kind") == "active_funds")
+def extract_active_funds(listing_pages: DataFrame, site: str = DEFAULT_SITE,
+                         path: str = ROUTES["active_funds"]) -> DataFrame:
+    """Fund rows of the pages under ``path``, which are laid out like the list of active funds."""
+    return (extracted_rows(listing_pages, site, {"active_funds": path})
             .select("page_id", "row_idx", "fund", "launch_year", "size", "status"))
 
 
+def fund_directory(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """All funds on the site, one row each; ``realized`` ones are no longer listed as active.
+
+    A fund's details come from one of its rows: of an active list if there is one, then the first
+    by size, status and launch year.
+    """
+    active = extract_active_funds(listing_pages, site).withColumn("realized", F.lit(False))
+    realized = extract_active_funds(listing_pages, site, OTHER_ROUTES["realized_funds"]).withColumn("realized", F.lit(True))
+    return keep_first(active.unionByName(realized).where("fund is not null"), ["fund"],
+                      [asc("realized"), asc("size"), asc("status"), asc("launch_year")],
+                      payload=["launch_year", "size", "status", "realized"])
+
+
 def extraction_quarantine(listing_pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Selected pages rejected as a whole, with the first failing row and reason."""
     pages = selected_pages(listing_pages, site).select("page_id", "kind", "url")

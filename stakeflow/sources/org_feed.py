@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.functions.text import amount, partial_date
+from stakeflow.sources.json_values import JsonField, is_object, parsed_value, typed
 
 # Profile fields in declared order with their types.
 PROFILE_FIELDS = (
@@ -29,69 +29,17 @@ PROFILE_FIELDS = (
     ("description", "string"),
 )
 PROFILE_COLUMNS = tuple(name for name, _ in PROFILE_FIELDS)
-# Precision of the organisation funding total, in digits.
-FUNDING_TOTAL_DIGITS = 10
-
-_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
-
-
-def _parsed(line: Column) -> Column:
-    """The line's value; null unless the line holds exactly one complete JSON value."""
-    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    return F.when(F.variant_get(values, "$[1]", "variant").isNull(), F.variant_get(values, "$[0]", "variant"))
-
-
-def _is_object(v: Column, line: Column) -> Column:
-    # A complete object line also ends with its closing brace.
-    return (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-            & F.rtrim(line).endswith("}"))
-
-
-class _Field:
-    """Type facts about one JSON field of a parsed line."""
-
-    def __init__(self, v: Column, name: str):
-        self.value = F.variant_get(v, f"$.{name}", "variant")
-        self.kind = F.schema_of_variant(self.value)
-
-    @property
-    def present(self) -> Column:
-        """Present and not JSON null."""
-        return F.coalesce(self.value.isNotNull() & ~F.is_variant_null(self.value), F.lit(False))
-
-    @property
-    def is_string(self) -> Column:
-        return F.coalesce(self.kind == "STRING", F.lit(False))
-
-    @property
-    def is_number(self) -> Column:
-        return F.coalesce(self.kind.rlike(_NUMBER_TYPES), F.lit(False))
-
-    @property
-    def string(self) -> Column:
-        return F.try_variant_get(self.value, "$", "string")
-
-    @property
-    def json_text(self) -> Column:
-        return F.to_json(self.value)
-
-
-def _typed(field: _Field, dtype: str) -> Column:
-    if dtype == "string":
-        return (F.when(field.is_string, field.string)
-                .when(field.present, field.json_text))
-    if dtype == "date":
-        return F.when(field.is_string, partial_date(field.string))
-    if dtype.startswith("decimal"):
-        text = F.when(field.is_string, field.string).when(field.is_number, field.json_text)
-        return amount(text, FUNDING_TOTAL_DIGITS)
-    raise ValueError(dtype)
 
 
 def _with_parse(org_feed: DataFrame) -> DataFrame:
     return (org_feed
-            .withColumn("_v", _parsed(F.col("line")))
-            .withColumn("_obj", _is_object(F.col("_v"), F.col("line"))))
+            .withColumn("_v", parsed_value(F.col("line")))
+            .withColumn("_obj", is_object(F.col("_v"), F.col("line"))))
+
+
+def _given(org_feed: DataFrame, *names: str) -> list[Column]:
+    """Those of the named columns that the lines come with; lines of a file have no id."""
+    return [F.col(name) for name in names if name in org_feed.columns]
 
 
 def load_org_profiles(org_feed: DataFrame) -> DataFrame:
@@ -106,9 +54,9 @@ def load_org_profiles(org_feed: DataFrame) -> DataFrame:
     """
     parsed = _with_parse(org_feed)
     v = F.col("_v")
-    cols = [F.col("line_id")]
+    cols = _given(org_feed, "line_id")
     for name, dtype in PROFILE_FIELDS:
-        value = _typed(_Field(v, name), dtype)
+        value = typed(JsonField(v, name), dtype)
         cols.append(F.when(F.col("_obj"), value).cast(dtype).alias(name))
     return parsed.select(*cols)
 
@@ -116,7 +64,7 @@ def load_org_profiles(org_feed: DataFrame) -> DataFrame:
 def malformed_org_lines(org_feed: DataFrame) -> DataFrame:
     """Lines set aside because they are not one complete JSON object."""
     return (_with_parse(org_feed).where(~F.col("_obj"))
-            .select("line_id", "source_file", "line"))
+            .select(*_given(org_feed, "line_id", "source_file"), "line"))
 
 
 def validate_org_feed(org_feed: DataFrame) -> DataFrame:
@@ -129,13 +77,13 @@ def validate_org_feed(org_feed: DataFrame) -> DataFrame:
     """
     parsed = _with_parse(org_feed)
     v = F.col("_v")
-    name = _Field(v, "company_name")
+    name = JsonField(v, "company_name")
     bad_fields = []
     for fname, dtype in PROFILE_FIELDS:
         if fname == "company_name" or dtype == "string":
             continue
-        f = _Field(v, fname)
-        bad = f.present & _typed(f, dtype).isNull()
+        f = JsonField(v, fname)
+        bad = f.present & typed(f, dtype).isNull()
         bad_fields.append(F.when(bad, F.lit(fname)))
     first_bad = F.coalesce(*bad_fields)
     reason = (F.when(~F.col("_obj"), F.lit("malformed"))
