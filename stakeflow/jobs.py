@@ -7,6 +7,8 @@ write files put them under the session's shared folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeflow.plans import (approx, enrichment, extraction, funds, holdings, investors, leads, learning,
@@ -220,9 +222,13 @@ def validate_staged_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.validate_staged_holdings(tables.staged_holdings(spark, data_dir))
 
 
-def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity spells of holdings across crawls."""
-    return holdings.holdings_history(tables.staged_holdings(spark, data_dir))
+def holdings_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Validity spells of holdings across crawls.
+
+    With ``table_root`` the spells are kept there, and later calls only merge new crawls.
+    """
+    root = table_root or f"{job_dir(spark, 'holdings_history')}/{run_id()}"
+    return holdings.holdings_history(tables.staged_holdings(spark, data_dir), root)
 
 
 def upsert_holdings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,26 +376,33 @@ def stage_extracted_records(spark: SparkSession, data_dir: str, staging_root: st
     """Stage extracted current, divested and fund records as JSON lines; return them.
 
     A dataset's staging folder is replaced only when its pages could be
-    extracted (at least one page of that kind was fetched successfully).
+    extracted (at least one page of that kind was fetched successfully).  Records
+    that earlier runs staged are not returned.
     """
-    root = staging_root or job_dir(spark, "staging")
-    staging.stage_records(tables.listing_pages(spark, data_dir), root)
-    return staging.staged_view(spark, root)
+    root = staging_root or _staging_of(spark, data_dir)
+    return staging.staged_view(spark, root, staging.stage_records(tables.listing_pages(spark, data_dir), root))
+
+
+def _staging_of(spark: SparkSession, data_dir: str) -> str:
+    """Each input folder has a staging folder of its own."""
+    return job_dir(spark, f"staging/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
 
 
 def refresh_portfolio(spark: SparkSession, data_dir: str, reuse_staged: bool = False,
                       output_root: str | None = None, staging_root: str | None = None) -> DataFrame:
     """Full run: extract and stage (unless reusing staging), enrich, publish, return rows.
 
-    Quarantined pages are written beside the output for review.
+    Only the reuse option takes records that an earlier run staged from the same
+    input folder.  Quarantined pages are written beside the output for review.
     """
     root = output_root or job_dir(spark, "refresh_portfolio")
-    stage_root = staging_root or job_dir(spark, "staging")
+    stage_root = staging_root or _staging_of(spark, data_dir)
     pages = tables.listing_pages(spark, data_dir)
+    staged = tuple(staging.DATASETS)
     if not reuse_staged:
-        staging.stage_records(pages, stage_root)
+        staged = staging.stage_records(pages, stage_root)
         publish(extraction.extraction_quarantine(pages), f"{root}/quarantine")
-    holdings_rows, fund_rows = staging.staged_inputs(spark, stage_root)
+    holdings_rows, fund_rows = staging.staged_inputs(spark, stage_root, staged)
     enriched = enrichment.enrich(holdings_rows,
                                  tables.funding_rounds(spark, data_dir).select(
                                      "company_name", *enrichment.ROUND_FIELDS),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.functions.timeutil import day_start_micros, utc_micros
 from stakeflow.plans.common import latest_funds, latest_holdings
 from stakeflow.plans.enrichment import CLEAN, OUTPUT_COLUMNS, ROUND_FIELDS, enrich
 
@@ -16,7 +17,7 @@ KEY = ("company_name", "fund")
 def enriched_as_of(crawl_date: dt.date, staged_holdings: DataFrame, funding_rounds: DataFrame,
                    org_profiles: DataFrame, staged_funds: DataFrame) -> DataFrame:
     """The clean enrichment as it was on the day of a crawl: its holdings and funds, and the rounds known by then."""
-    known = funding_rounds.where(F.col("ingested_at") < F.lit(crawl_date))
+    known = funding_rounds.where(utc_micros(funding_rounds, "ingested_at") < day_start_micros(F.lit(crawl_date)))
     on_day = F.col("crawl_date") == F.lit(crawl_date)
     return enrich(latest_holdings(staged_holdings.where(on_day)).drop("listing"),
                   known.select("company_name", *ROUND_FIELDS, "round_id"), org_profiles,

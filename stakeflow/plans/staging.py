@@ -8,10 +8,12 @@ successfully; otherwise the previous staging stays in place.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeflow.functions.text import year_month_to_date
+from stakeflow.functions.text import year_month_to_date, year_start
 from stakeflow.plans import extraction
 from stakeflow.sources.sinks import publish, published_version, read_published
 
@@ -56,12 +58,12 @@ def read_dataset(spark: SparkSession, root: str, dataset: str) -> DataFrame | No
     return read_published(spark, path, fmt="json", schema=STAGED_DDL)
 
 
-def staged_view(spark: SparkSession, root: str) -> DataFrame:
-    """All staged records as strings, one row per extracted row."""
+def staged_view(spark: SparkSession, root: str, datasets: Collection[str] = tuple(DATASETS)) -> DataFrame:
+    """Records of the staged ``datasets`` as strings, one row per extracted row."""
     frames = []
     for dataset in DATASETS:
         df = read_dataset(spark, root, dataset)
-        if df is not None:
+        if df is not None and dataset in datasets:
             frames.append(df.select(F.lit(dataset).alias("dataset"), "page_id", "row_idx",
                                     "company_name", "sector", "country", "fund", "entry", "exit",
                                     F.array_join("sdg", "|").alias("sdg"),
@@ -77,26 +79,19 @@ def staged_view(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def staged_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Holdings (current with exit null, divested with SDG null) and funds for enrichment."""
-    parts = []
-    for dataset in ("current", "divested"):
-        df = read_dataset(spark, root, dataset)
-        if df is not None:
-            parts.append(df.select(
-                "company_name", "sector", "country", "fund",
-                year_month_to_date("entry").alias("entry"),
-                (year_month_to_date("exit") if dataset == "divested"
-                 else F.lit(None).cast("date")).alias("exit"),
-                (F.col("sdg") if dataset == "current"
-                 else F.lit(None).cast("array<string>")).alias("SDG")))
-    if not parts:
-        raise FileNotFoundError(f"no staged holdings under {root}")
-    holdings = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    funds = read_dataset(spark, root, "funds")
-    if funds is None:
-        funds = spark.createDataFrame([], "fund string, size string, status string, launch_year date")
-    else:
-        funds = funds.select("fund", "size", "status",
-                             F.to_date(F.concat("launch_year", F.lit("-01-01"))).alias("launch_year"))
-    return holdings, funds
+def staged_inputs(spark: SparkSession, root: str, datasets: Collection[str] = tuple(DATASETS)) -> tuple[DataFrame, DataFrame]:
+    """Holdings (current with exit null, divested with SDG null) and funds for enrichment.
+
+    Only the given ``datasets`` are read, so that a run can leave out what earlier runs staged.
+    """
+    nothing = spark.createDataFrame([], STAGED_DDL)
+
+    def records(dataset: str) -> DataFrame:
+        found = read_dataset(spark, root, dataset) if dataset in datasets else None
+        return nothing if found is None else found
+
+    shared = ["company_name", "sector", "country", "fund", year_month_to_date("entry").alias("entry")]
+    current = records("current").select(*shared, F.lit(None).cast("date").alias("exit"), F.col("sdg").alias("SDG"))
+    divested = records("divested").select(*shared, year_month_to_date("exit").alias("exit"), F.lit(None).cast("array<string>").alias("SDG"))
+    funds = records("funds").select("fund", "size", "status", year_start("launch_year").alias("launch_year"))
+    return current.unionByName(divested), funds
