@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.llm.set_join import alike_components
 from stakeflow.llm.words import mix
 from stakeflow.operators.graph import link_components
 
@@ -42,64 +42,6 @@ def overlap_at_least(left: DataFrame, percent: int) -> Callable[[DataFrame], Dat
     return confirm
 
 
-def pairs_by_rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be alike, among ``sets``: (id, component, shingles).
-
-    The result links all components that have alike sets.  Tokens are ordered by
-    their exact counts, rarest first.  The k-th token that two alike sets share
-    is then among the first ones of both, so they meet in the key made of their first
-    k shared tokens.  All pairs of a key are returned if few of its sets are
-    outside its largest component, or if a further token would make more keys than
-    there are pairs.  Other keys are split by the next shared token.  Sets that
-    share enough tokens already are linked through the smallest of them.
-    """
-    tokens = sets.select("id", F.explode("shingles").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    ordered = tokens.join(shared, "token").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("uses", "token"))).getField("token").alias("tokens"))
-    least = F.expr(f"({percent} * n + 99) div 100").cast("int")     # tokens that an alike set must share
-    # Tokens of one set only come first in the order; they are left out.
-    sets = (sets.select("id", "component", F.size("shingles").alias("n")).join(ordered, "id")
-            .withColumn("least", least).where(F.size("tokens") >= F.col("least")).checkpoint(eager=True))
-    keys = sets.select("id", F.lit(0).cast("bigint").alias("key"), F.lit(0).alias("next"))
-    found, depth = [], 0
-    while True:
-        depth += 1
-        size = F.size("tokens")
-        end = F.least(size, size - F.col("least") + depth)
-        keys = (keys.join(sets, "id").where(F.col("next") < end)
-                .select("id", "component", "n", "key", "next", size.alias("size"), "least",
-                        F.posexplode(F.slice("tokens", F.col("next") + 1, end - F.col("next"))).alias("at", "token"))
-                .select("id", "component", "n", F.xxhash64("key", "token").alias("key"),
-                        (F.col("next") + F.col("at") + 1).alias("next"), "size", "least")
-                # The most tokens that the set can share with one whose first shared tokens are the key.
-                .withColumn("most", F.col("size") - F.col("next") + depth)
-                .withColumn("more", F.least("size", F.col("size") - F.col("least") + depth + 1) - F.col("next")))
-        groups = (keys.groupBy("key", "component")
-                  .agg(F.count(F.lit(1)).alias("sets"), F.sum("more").alias("more"), F.min(F.struct("n", "id", "component", "most")).alias("hub"),
-                       F.max((100 + percent) * F.col("most") >= 2 * percent * F.col("n")).alias("leads"))
-                  .groupBy("key").agg(F.sum("sets").alias("sets"), F.max(F.struct("sets", "component")).alias("main"),
-                                      F.sum("more").alias("more"), F.min("hub").alias("hub"), F.max("leads").alias("leads"))
-                  # The smaller set of an alike pair has nearly all its tokens left; a key without such a set has no pair.
-                  .where("leads and sets > main.sets")
-                  .select("key", F.col("main.component").alias("main"), "hub",
-                          F.expr(f"sets - main.sets <= {SMALL} or (sets - main.sets) * sets <= more").alias("paired")))
-        keys = keys.join(groups, "key").checkpoint(eager=True)
-        paired = keys.where("paired")
-        others = paired.where("component != main").select("key", F.struct("n", "id", "component", "most").alias("hub"))
-        both = F.col("n") + F.col("hub.n")
-        pairs = (paired.drop("hub").join(others, "key")
-                 .where((100 + percent) * F.least("most", "hub.most") >= percent * both)
-                 .select("id", "component", "hub"))
-        keys = keys.where("not paired")
-        alike = keys.where((100 + percent) * F.lit(depth) >= percent * both).select("id", "component", "hub")
-        found.append(pairs.union(alike).where("component != hub.component")
-                     .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")))
-        keys = keys.select("id", "key", "next")
-        if keys.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-
-
 def connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of sets whose similarity is at least ``percent``: (node, component).
 
@@ -113,7 +55,7 @@ def connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     connects families of copies.  The first hub is the set that shares keys with
     the most others, which is the one that a family was copied from.  Other hubs
     follow, pass after pass, until a pass connects nothing more.  Sets of
-    such keys that are still apart are then compared by their rarest tokens, so
+    such keys that are still apart are then joined exactly, see ``set_join``, so
     that every alike pair that shares a key ends up connected.
     """
     confirm = overlap_at_least(sets, percent)
@@ -163,8 +105,9 @@ def connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links, draw = links.unionByName(new), draw + HUBS
     large = place(components).where(F.col("size") > SMALL)
     apart = large.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = large.join(apart, "band", "left_semi").select("id", "component").distinct().checkpoint(eager=True)
+    rest = large.join(apart, "band", "left_semi").select("id").distinct().checkpoint(eager=True)
     if rest.isEmpty():
         return components
-    new = confirm(pairs_by_rare_tokens(sets.join(rest, "id"), percent)).checkpoint(eager=True)
-    return components if new.isEmpty() else connected(links.unionByName(new))
+    new = alike_components(sets.join(rest, "id").select(
+        F.col("id").alias("node"), F.size("shingles").cast("bigint").alias("n"), F.col("shingles").alias("tokens")), percent)
+    return connected(links.union(new.where("node != component")))

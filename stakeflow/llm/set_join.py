@@ -168,11 +168,15 @@ def _links_in_large_groups(members: DataFrame, ordered: DataFrame, percent: int)
               .select("token", "node", "n", "component", "block",
                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     return (copies.join(sets, "node").groupBy("token", "low", "high")
-            .applyInArrow(_links_in_block(percent), "a bigint, b bigint"))
+            .applyInArrow(_links_in_block(percent), "a {0}, b {0}".format(ordered.schema["node"].dataType.simpleString())))
 
 
-def _components(ordered: DataFrame, percent: int) -> DataFrame:
-    """Components of alike sets: (node, component); sets without a partner are missing."""
+def alike_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Components of alike sets: (node, component); sets without a partner are missing.
+
+    ``sets`` is (node, n, tokens), with n the number of tokens, which don't repeat.
+    """
+    ordered = _ordered(_with_partners(sets, sets.select("node", F.explode("tokens").alias("token")), percent))
     segments = _segments(ordered)
     members = _prefixes(ordered, percent)
     sizes = members.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -226,8 +230,7 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     .select("key", F.col("of").alias("node")))
     whole = stored(texts.mapInArrow(_sets(ngram_words, 1, packed(bitmap_of(likely))), columns)
                    .join(likely, "key").select("node", "n", "tokens").dropDuplicates(["node"]))
-    whole = _with_partners(whole, whole.select("node", F.explode("tokens").alias("token")), percent)
-    components = _components(_ordered(whole), percent)
+    components = alike_components(whole, percent)
 
     sets = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = sets.groupBy("component").agg(F.min("low").alias("component_id"))
