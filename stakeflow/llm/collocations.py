@@ -12,6 +12,7 @@ bit with another is counted needlessly, which changes no count.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,7 +27,8 @@ from stakeflow.llm.storage import stored
 from stakeflow.llm.words import mix, run_hash, running_hash, signed, slices
 
 SAMPLE_SHARE = 1 / 8      # of the texts, to propose phrases
-FLUSH = 1 << 22           # phrases that a task gathers before it sums them up
+FLUSH = 1 << 20           # phrases that a task gathers before it sums them up
+BATCH = 1 << 16           # rows handed to Spark at once
 
 _BLANK, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -57,16 +59,25 @@ def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
         yield lang.as_py(), batch["text"].filter(pc.equal(batch["lang"], lang))
 
 
-def _summed(lang: str, size: int, found: list[np.ndarray]) -> pa.RecordBatch:
-    keys, heads, tails = np.concatenate(found, axis=1)
-    order = np.argsort(keys)
-    keys = keys[order]
+def _counts(lang: str, size: int, rows: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(uses), np.int8))), pa.array(np.full(len(uses), size, np.int32)),
+         *(pa.array(signed(np.ascontiguousarray(column))) for column in rows), pa.array(uses)],
+        names=["lang", "size", "key", "head", "tail", "uses"])
+
+
+def _summed(lang: str, size: int, found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row per phrase from columns of keys, heads and tails; a single word has only its key."""
+    rows = np.concatenate(found, axis=1)
+    order = np.argsort(rows[0])
+    keys = rows[0][order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     uses = np.diff(np.append(first, len(keys)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(first), np.int8))), pa.array(np.full(len(first), size, np.int32)),
-         pa.array(signed(keys[first])), pa.array(signed(heads[order[first]])), pa.array(signed(tails[order[first]])),
-         pa.array(uses)], names=["lang", "size", "key", "head", "tail", "uses"])
+    rows = rows[:, order[first]]
+    if len(rows) == 1:
+        rows = np.repeat(rows, 3, axis=0)
+    for start in range(0, len(uses), BATCH):
+        yield _counts(lang, size, rows[:, start:start + BATCH], uses[start:start + BATCH])
 
 
 def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
@@ -77,15 +88,15 @@ def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, proposed = before and unpacked(before), unpacked(now)
-        found, held = {}, 0
+        found, held, total = {}, 0, Counter()
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for part in slices(texts):
                     *_, words, piece = _words(part)
                     if not before:
-                        found.setdefault((lang, 0), []).append(np.zeros((3, len(words)), np.uint64))
-                        found.setdefault((lang, 1), []).append(np.stack([words] * 3))
-                        held += 2 * len(words)
+                        total[lang] += len(words)
+                        found.setdefault((lang, 1), []).append(words[None])
+                        held += len(words)
                     keys, opened = words, np.zeros(len(words), bool)
                     for size in range(2, min(longest, len(words)) + 1):
                         heads, tails = keys[:-1], keys[1:]
@@ -99,9 +110,13 @@ def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
                             found.setdefault((lang, size), []).append(np.stack([keys[new], heads[new], tails[new]]))
                             held += int(new.sum())
                     if held > FLUSH:
-                        yield from (_summed(*group, rows) for group, rows in found.items())
-                        found, held = {}, 0
-        yield from (_summed(*group, rows) for group, rows in found.items())
+                        for group in list(found):
+                            yield from _summed(*group, found.pop(group))
+                        held = 0
+        for group in list(found):
+            yield from _summed(*group, found.pop(group))
+        for lang, n in total.items():
+            yield _counts(lang, 0, np.zeros((3, 1), np.uint64), np.array([n]))
     return run
 
 
