@@ -46,7 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, written in an order that keeps sources at their target weights."""
-    return mix_sources(docs).orderBy("mix_position").select(docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), "source", "doc_id")
+    return mix_sources(packed).orderBy("mix_position").select("doc.*")
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -88,10 +88,11 @@ def shard_in_order(docs: DataFrame, text_col: str = "text", shards: int = 40) ->
 
     Packs are runs of consecutive rows of a file, as many rows long as it takes
     to have about 65,536 of them.  All columns are kept; shard and slot are
-    added, and the slots of a shard follow the order of its rows.
+    added, replacing any of the same name, and the slots of a shard follow the order of its rows.
     """
     run = max(1, docs.count() >> PACK_BITS)
-    place = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_name").alias("file"),
+    kept = [name for name in docs.columns if name not in ("shard", "slot")]
+    place = docs.select(F.struct(*kept).alias("doc"), F.col("_metadata.file_name").alias("file"),
                         F.col("_metadata.row_index").alias("at"))
     pack = F.concat("file", F.lpad(F.floor(F.col("at") / run).cast("string"), 12, "0"))
     size = F.coalesce(F.octet_length(F.col("doc")[text_col]), F.lit(0)).cast("bigint") + ROW_OVERHEAD

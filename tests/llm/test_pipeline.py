@@ -32,3 +32,14 @@ def test_pipeline(spark, tmp_path):
         stage(spark, empty, str(tmp_path)).write.parquet(str(tmp_path / f"empty{number}"))
         empty = spark.read.parquet(str(tmp_path / f"empty{number}"))
         assert empty.count() == 0
+
+
+def test_columns_that_stages_also_make_stay(spark, tmp_path):
+    columns = "doc_id long, text string, source string, mix_position string, doc int"
+    spark.createDataFrame([(i, f"text {i}", "s", f"p{i}", i) for i in range(50)], columns).write.parquet(str(tmp_path / "in"))
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.read.parquet(str(tmp_path / "in")), "")
+    assert sorted(map(tuple, mixed.collect())) == [(i, f"text {i}", "s", f"p{i}", i) for i in range(50)]
+    mixed.selectExpr("*", "'old' as shard", "'old' as slot").write.parquet(str(tmp_path / "mixed"))
+    cut = corpus_pipeline.cut_shards(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert cut.columns == ["doc_id", "text", "source", "mix_position", "doc", "shard", "slot"]
+    assert {r["shard"] for r in cut.collect()} == set(range(40))
