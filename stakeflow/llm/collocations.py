@@ -150,7 +150,9 @@ def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray,
     """
     before, passes = None, []
     while True:
-        counts = (texts.mapInArrow(_counted(longest, before, packed(proposed), follow and before is not None), _COUNTS).groupBy("lang", "size", "key")
+        counts = texts.mapInArrow(_counted(longest, before, packed(proposed), follow and before is not None), _COUNTS)
+        # Tasks have summed up what they could, so rows go to their partitions without another attempt.
+        counts = (counts.repartition("key").groupBy("lang", "size", "key")
                   .agg(F.min("head").alias("head"), F.min("tail").alias("tail"), F.sum("uses").alias("uses")))
         passes.append(stored(counts.where(F.col("uses") >= least)))
         frequent = reduce(DataFrame.union, passes)
