@@ -37,7 +37,8 @@ _KINDS[[*b".,;:!?\n\x0b\x0c\r"]] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, size int, key bigint, head bigint, tail bigint, uses bigint"
+_COUNTS = "lang string, size int, key bigint, uses bigint"
+_PHRASES = "lang string, size int, key bigint, head bigint, tail bigint, phrase string"
 
 
 def _words(part) -> tuple[np.ndarray, ...]:
@@ -59,25 +60,27 @@ def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
         yield lang.as_py(), batch["text"].filter(pc.equal(batch["lang"], lang))
 
 
-def _counts(lang: str, size: int, rows: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+def _same(value: str, n: int) -> pa.Array:
+    return pa.array([value], pa.string()).take(pa.array(np.zeros(n, np.int8)))
+
+
+def _counts(lang: str, size: int, keys: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(uses), np.int8))), pa.array(np.full(len(uses), size, np.int32)),
-         *(pa.array(signed(np.ascontiguousarray(column))) for column in rows), pa.array(uses)],
-        names=["lang", "size", "key", "head", "tail", "uses"])
+        [_same(lang, len(keys)), pa.array(np.full(len(keys), size, np.int32)), pa.array(signed(keys)), pa.array(uses)],
+        names=["lang", "size", "key", "uses"])
 
 
 def _summed(lang: str, size: int, found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row per phrase from columns of keys, heads and tails; a single word has only its key."""
-    rows = np.concatenate(found, axis=1)
-    order = np.argsort(rows[0])
-    keys = rows[0][order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    uses = np.diff(np.append(first, len(keys)))
-    rows = rows[:, order[first]]
-    if len(rows) == 1:
-        rows = np.repeat(rows, 3, axis=0)
-    for start in range(0, len(uses), BATCH):
-        yield _counts(lang, size, rows[:, start:start + BATCH], uses[start:start + BATCH])
+    keys, uses = np.unique(np.concatenate(found), return_counts=True)
+    for start in range(0, len(keys), BATCH):
+        yield _counts(lang, size, keys[start:start + BATCH], uses[start:start + BATCH])
+
+
+def _longer(keys: np.ndarray, words: np.ndarray, piece: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Keys of the phrases of ``size`` words from each word on, those of their two parts, and whether they are in one piece."""
+    heads, tails = keys[:-1], keys[1:]
+    keys = mix(heads * _NEXT + words[size - 1:] + np.uint64(size))
+    return keys, heads, tails, piece[size - 1:] == piece[:len(keys)]
 
 
 def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
@@ -95,19 +98,17 @@ def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
                     *_, words, piece = _words(part)
                     if not before:
                         total[lang] += len(words)
-                        found.setdefault((lang, 1), []).append(words[None])
+                        found.setdefault((lang, 1), []).append(words)
                         held += len(words)
                     keys, opened = words, np.zeros(len(words), bool)
                     for size in range(2, min(longest, len(words)) + 1):
-                        heads, tails = keys[:-1], keys[1:]
-                        keys = mix(heads * _NEXT + words[size - 1:] + np.uint64(size))
-                        new = piece[size - 1:] == piece[:len(keys)]
+                        keys, heads, tails, new = _longer(keys, words, piece, size)
                         new &= (has(proposed, heads) | opened[:-1]) & (has(proposed, tails) | opened[1:])
                         if before:
                             new &= ~(has(done, heads) & has(done, tails))
                         opened = new & follow
                         if new.any():
-                            found.setdefault((lang, size), []).append(np.stack([keys[new], heads[new], tails[new]]))
+                            found.setdefault((lang, size), []).append(keys[new])
                             held += int(new.sum())
                     if held > FLUSH:
                         for group in list(found):
@@ -116,35 +117,44 @@ def _counted(longest: int, before: bytes | None, now: bytes, follow: bool):
         for group in list(found):
             yield from _summed(*group, found.pop(group))
         for lang, n in total.items():
-            yield _counts(lang, 0, np.zeros((3, 1), np.uint64), np.array([n]))
+            yield _counts(lang, 0, np.zeros(1, np.uint64), np.array([n]))
     return run
 
 
-def _named(wanted: bytes):
-    """The text of each wanted word, once per task."""
+def _described(longest: int, wanted: bytes):
+    """The parts of each wanted phrase and the text of each wanted word, once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, seen = unpacked(wanted), {}
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for part in slices(texts):
-                    starts, ends, keys, _ = _words(part)
-                    at = np.flatnonzero(has(bitmap, keys))
-                    keys, first = np.unique(keys[at], return_index=True)
-                    new = ~np.isin(keys, seen.get(lang, np.zeros(0, np.uint64)))
-                    keys, at = keys[new], at[first[new]]
-                    seen[lang] = np.union1d(seen.get(lang, np.zeros(0, np.uint64)), keys)
+                    starts, ends, words, piece = _words(part)
                     data = _LOWER[part.data].tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(keys), pa.string()), pa.array(signed(keys)),
-                         pa.array([data[s:e].decode(errors="replace") for s, e in zip(starts[at].tolist(), ends[at].tolist())], pa.string())],
-                        names=["lang", "key", "phrase"])
+                    keys = heads = tails = words
+                    whole = np.ones(len(words), bool)
+                    for size in range(1, min(longest, len(words)) + 1):
+                        if size > 1:
+                            keys, heads, tails, whole = _longer(keys, words, piece, size)
+                        at = np.flatnonzero(whole & has(bitmap, keys))
+                        found, first = np.unique(keys[at], return_index=True)
+                        known = seen.get((lang, size), found[:0])
+                        new = ~np.isin(found, known)
+                        if not new.any():
+                            continue
+                        seen[lang, size] = np.union1d(known, found[new])
+                        at = at[first[new]]
+                        text = ([data[s:e].decode(errors="replace") for s, e in zip(starts[at].tolist(), ends[at].tolist())]
+                                if size == 1 else [None] * len(at))
+                        yield pa.RecordBatch.from_arrays(
+                            [_same(lang, len(at)), pa.array(np.full(len(at), size, np.int32)),
+                             *(pa.array(signed(x[at])) for x in (keys, heads, tails)), pa.array(text, pa.string())],
+                            names=["lang", "size", "key", "head", "tail", "phrase"])
     return run
 
 
 def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray, follow: bool) -> DataFrame:
-    """All phrases with ``least`` uses: (lang, size, key, head, tail, uses), counted exactly.
+    """All phrases with ``least`` uses: (lang, size, key, uses), counted exactly.
 
-    ``head`` and ``tail`` are the keys of the phrase without its last and its first word.
     Rows of size 0 have the number of all words.  Further passes go on with what turned out frequent: one word
     longer each, or with ``follow`` one pass up to the full length, which suits a few phrases.
     """
@@ -152,8 +162,7 @@ def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray,
     while True:
         counts = texts.mapInArrow(_counted(longest, before, packed(proposed), follow and before is not None), _COUNTS)
         # Tasks have summed up what they could, so rows go to their partitions without another attempt.
-        counts = (counts.repartition("key").groupBy("lang", "size", "key")
-                  .agg(F.min("head").alias("head"), F.min("tail").alias("tail"), F.sum("uses").alias("uses")))
+        counts = (counts.repartition("key").groupBy("lang", "size", "key").agg(F.sum("uses").alias("uses")))
         passes.append(stored(counts.where(F.col("uses") >= least)))
         frequent = reduce(DataFrame.union, passes)
         wider = proposed | bitmap_of(frequent.where(F.col("size").between(1, longest - 1)))
@@ -162,16 +171,19 @@ def _frequent(texts: DataFrame, least: int, longest: int, proposed: np.ndarray,
         before, proposed = packed(proposed), wider
 
 
-def _with_parts(frequent: DataFrame, words: DataFrame, longest: int) -> list[DataFrame]:
-    """Phrases by size, with their text and the uses of all their first and last parts."""
+def _with_parts(frequent: DataFrame, longest: int) -> list[DataFrame]:
+    """Phrases by size, with their text and the uses of all their first and last parts.
+
+    ``head`` and ``tail`` are the keys of a phrase without its last and its first word.
+    """
     none = F.array().cast("array<bigint>")
-    level = stored(frequent.where("size = 1").join(words, ["lang", "key"]).select(
+    level = stored(frequent.where("size = 1").select(
         "lang", "key", "head", "tail", "uses", "phrase", F.col("phrase").alias("last"), none.alias("firsts"), none.alias("rests")))
     levels = [level]
     for size in range(2, longest + 1):
         heads = level.select("lang", F.col("key").alias("head"), "phrase", F.array_append("firsts", F.col("uses")).alias("firsts"))
         tails = level.select("lang", F.col("key").alias("tail"), "last", F.array_prepend("rests", F.col("uses")).alias("rests"))
-        level = stored(frequent.where(F.col("size") == size).join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).select(
+        level = stored(frequent.where(F.col("size") == size).drop("phrase").join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).select(
             "lang", "key", "head", "tail", "uses", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "firsts", "rests"))
         levels.append(level)
     return levels
@@ -208,8 +220,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     proposed = _frequent(texts.sample(SAMPLE_SHARE, seed=11), max(2, int(expected - 2 * expected ** 0.5)), longest - 1, empty_bitmap(), False)
     frequent = _frequent(texts, least, longest, bitmap_of(proposed.where("size > 0")), True)
 
-    words = texts.mapInArrow(_named(packed(bitmap_of(frequent.where("size = 1")))), "lang string, key bigint, phrase string").dropDuplicates(["lang", "key"])
-    levels = _with_parts(frequent, words, longest)
+    phrases = texts.mapInArrow(_described(longest, packed(bitmap_of(frequent.where("size > 0")))), _PHRASES)
+    phrases = stored(phrases.dropDuplicates(["lang", "size", "key"]).join(frequent, ["lang", "size", "key"]))
+    levels = _with_parts(phrases, longest)
     phrases = reduce(DataFrame.union, levels[1:])
     longer = reduce(DataFrame.union, (level.select("lang", F.col(part).alias("key"), F.col("uses").alias("within"))
                                       for level in levels[2:] for part in ("head", "tail")))
