@@ -21,8 +21,10 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -71,11 +73,18 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def apart(spans: list[tuple[int, int]], others: list[tuple]) -> list[tuple[int, int]]:
+    """Those spans that overlap none of the others, which are in order of their start."""
+    starts, reach = [o[0] for o in others], list(accumulate((o[1] for o in others), max))
+    before = [bisect_left(starts, end) for _, end in spans]
+    return [s for s, n in zip(spans, before) if not n or reach[n - 1] <= s[0]]
+
+
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Runs of at least 16 key characters with a digit, and runs of 6 after a name that suggests a credential."""
     named = [m.span(1) for m in _NAMED.finditer(text)]
     runs = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
-    return sorted(named + [(s, e) for s, e in runs if not any(s < f and b < e for b, f in named)])
+    return sorted(named + apart(runs, named))
 
 
 def parts(start: int, end: int) -> list[tuple[int, int]]:
@@ -211,15 +220,17 @@ def labelled_findings(texts: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.n
                 if not text:
                     continue
                 spans, base = candidate_spans(text), pattern_spans(text)
+                starts = [s for s, _ in spans]
                 for start, end, kind in base:
                     if kind == 0:
-                        start = max((s for s, e in spans if start <= s < end), default=None)
-                        if start is None:
+                        last = bisect_left(starts, end) - 1
+                        if last < 0 or starts[last] < start:
                             continue
+                        start = starts[last]
                     views += [view(text, start, end).tobytes(), view(text, start, end, False).tobytes()]
                     labels += [1, 1]
-                for start, end in spans:
-                    if _HARMLESS.fullmatch(text, start, end) and not any(start < e and s < end for s, e, _ in base):
+                for start, end in apart(spans, base):
+                    if _HARMLESS.fullmatch(text, start, end):
                         for s, e in parts(start, end):
                             views += [view(text, s, e).tobytes(), view(text, s, e, False).tobytes()]
                             labels += [0, 0]
@@ -271,13 +282,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             base = [pattern_spans(t) for t in texts]
             rows, places, views, owner = [], [], [], []
             for i, text in enumerate(texts if net else ()):
-                for start, end in candidate_spans(text):
-                    if not any(start < e and s < end for s, e, _ in base[i]):
-                        rows.append(i)
-                        places.append((start, end, 3))
-                        for s, e in parts(start, end):
-                            views.append(view(text, s, e))
-                            owner.append(len(places) - 1)
+                for start, end in apart(candidate_spans(text), base[i]):
+                    rows.append(i)
+                    places.append((start, end, 3))
+                    for s, e in parts(start, end):
+                        views.append(view(text, s, e))
+                        owner.append(len(places) - 1)
             highest = np.zeros(len(places))
             for k in range(0, len(views), 1024):
                 np.maximum.at(highest, owner[k:k + 1024], net.probability(np.array(views[k:k + 1024])))

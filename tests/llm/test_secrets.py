@@ -8,10 +8,11 @@ from __future__ import annotations
 import hashlib
 import random
 import string
+import time
 
 import numpy as np
 
-from stakeflow.llm.secrets import candidate_spans, find_secrets, parts, pattern_spans, train, view
+from stakeflow.llm.secrets import apart, candidate_spans, find_secrets, parts, pattern_spans, train, view
 
 
 def test_patterns():
@@ -21,6 +22,20 @@ def test_patterns():
     assert pattern_spans("ſecret=abcdefgh toKen=abcdefgh") == []
 
 
+def test_spans_apart_match_brute_force():
+    rng = random.Random(6)
+    for _ in range(300):
+        spans, others = (sorted((s, s + rng.randint(1, 12)) for s in rng.choices(range(80), k=rng.randint(0, 9))) for _ in "ab")
+        assert apart(spans, others) == [(s, e) for s, e in spans if not any(s < f and b < e for b, f in others)]
+
+
+def test_long_texts_take_linear_time():
+    text = "key: abcdefgh1 0123456789abcdefX " * 60_000
+    started = time.process_time()
+    assert len(apart(candidate_spans(text), pattern_spans(text))) == 120_000
+    assert time.process_time() - started < 20
+
+
 def _made_up(rng, n):
     """Views of random keys and of harmless long runs, with labels."""
     views, labels = [], []
