@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from stakeflow.llm.numbering import number_rows
 
 BLOCK_ROWS = 8
+MOST_BLOCKS = 1 << 20   # of the whole mix; larger inputs get larger blocks
 SLOTS_A_ROW = 4096      # slots sent to Spark in one row
 
 
@@ -70,25 +71,27 @@ def _slot_rows(slots: Mapping[str, array]) -> pa.Table:
 
 def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id",
                 weights: Mapping[str, float] | None = None, smoothing: float = 0.7,
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """Add the place of each row in the mix.
 
     ``weights`` maps each source to its target weight (a source it lacks gets
     the smallest one).  Without it, weights are row counts to the power
     ``smoothing``, which lifts small sources.  Rows of a source are taken in a
-    fixed shuffled order, in blocks of ``block_rows``.
+    fixed shuffled order, in blocks of ``block_rows``, or of more where the mix
+    would have over ``most_blocks`` of them.
 
     All columns are kept and three are added, replacing any of the same name:
     mix_block (of the source), mix_slot (of the schedule) and mix_position
     (unique, rising with the slot; partly filled last blocks leave gaps).  A
     null source counts as the empty name; null and repeated ids are allowed.
     Spark's driver gets a row count per source and computes the slots, 8 bytes
-    for each block.
+    for each block, so its work doesn't grow beyond ``most_blocks``.
     """
     rows = docs.drop("mix_block", "mix_slot", "mix_position").select(
         F.struct("*").alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
         F.col(id_col).alias("id"))
     counts = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    block_rows = max(block_rows, -(-sum(counts.values()) // most_blocks))
     if weights is None:
         weights = {s: n ** smoothing for s, n in counts.items()}
     least = min(weights.values(), default=1.0)

@@ -50,6 +50,8 @@ def test_mix_keeps_all_rows(spark):
     early = [r.source for r in found if r.mix_slot < 100]
     assert abs(early.count("big") - early.count("small")) <= 4
     assert mix_sources(docs.limit(0)).count() == 0
+    coarse = mix_sources(docs, weights={"big": 1, "small": 1}, block_rows=2, most_blocks=50).collect()
+    assert len({r.mix_position for r in coarse}) == len(rows) and len({r.mix_slot for r in coarse}) <= 50 + 3
 
 
 def _brute(sizes, shards):
