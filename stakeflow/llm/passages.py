@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from stakeflow.llm.storage import stored
 from stakeflow.llm.words import Slice, gram_hashes, run_hash, running_hash, signed, slices
 
-PLACE_BITS = 28      # of a byte in its slice; longer texts than 256 MB are not supported
+PLACE_BITS = 31      # of a byte in its slice, enough for the longest text that Spark can hold
 _PLACE = np.uint64((1 << PLACE_BITS) - 1)
 
 
