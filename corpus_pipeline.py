@@ -17,6 +17,7 @@ from stakeflow.llm.mixing import mix_sources
 from stakeflow.llm.near_dedup import near_duplicates
 from stakeflow.llm.repetition import passing_documents
 from stakeflow.llm.sharding import shard_in_order
+from stakeflow.llm.storage import stored
 from stakeflow.session import shared_dir
 from stakeflow.sources.tables import read_table
 
@@ -29,11 +30,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    A document without an id can't be told from others and stays.
+    Documents are told apart by id and text, so one that only shares its id with a duplicate stays.  Of
+    rows with the same id and text, one stays.  A document without an id stays only if none of its group has one.
     """
     shared_dir(spark)
-    again = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(again, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("node"))
+    groups = near_duplicates(rows.select("node", "doc.text"), id_col="node")
+    others = stored(groups.where("not kept").select("node", "component_id").distinct())
+    members = others.unionByName(others.select(F.col("component_id").alias("node"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
+    first = (rows.select("node", "doc.doc_id").join(members, "node").groupBy("component_id")
+             .agg(F.min(order)["node"].alias("node")))
+    again = members.join(first, "node", "left_anti").select("node", F.lit(False).alias("stays"))
+    repeated = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node", F.lit(True).alias("stays"))
+    marks = stored(again.unionByName(repeated).groupBy("node").agg(F.min("stays").alias("stays")))
+    marked = rows.join(marks, "node", "left")
+    return (marked.where("stays is null").select("doc.*")
+            .unionByName(marked.where("stays").groupBy("node").agg(F.first("doc").alias("doc")).select("doc.*")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

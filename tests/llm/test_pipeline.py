@@ -34,6 +34,20 @@ def test_pipeline(spark, tmp_path):
         assert empty.count() == 0
 
 
+def test_near_duplicates_go_row_by_row(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(6)]
+    rows = [(1, texts[0], "a"), (2, texts[0] + " more", "b"),      # the second goes
+            (2, texts[1], "c"),                                    # shares its id with it
+            (3, texts[2], "d"), (3, texts[2], "d"), (3, texts[2], "d"),
+            (None, texts[3], "e"), (9, texts[3], "f"), (None, texts[4], "g"), (None, texts[5], "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(r["node"] for r in found.collect()) == ["a", "c", "d", "f", "g", "h"]
+
+
 def test_columns_that_stages_also_make_stay(spark, tmp_path):
     columns = "doc_id long, text string, source string, mix_position string, doc int"
     spark.createDataFrame([(i, f"text {i}", "s", f"p{i}", i) for i in range(50)], columns).write.parquet(str(tmp_path / "in"))
