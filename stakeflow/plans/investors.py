@@ -36,24 +36,29 @@ def top_investors(funding_rounds: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "investor", "rounds")
 
 
-def _with_pairs(rounds: DataFrame) -> DataFrame:
-    """One row per round and pair of its investors: the round's columns, investor_a < investor_b.
+def _with_pairs(rounds: DataFrame, names: str = "names") -> DataFrame:
+    """One row per round and pair of its sorted ``names``: the round's other columns, investor_a < investor_b.
 
-    Pairs are generated inside each round's own (small) investor list, in
-    the row, without a join.
+    Pairs are generated inside each round's own (small) list, in the row, without a join.
     """
-    named = rounds.select("*", F.explode(F.array(F.array_sort(investor_list("investor_names")))).alias("_names"))
-    names = F.col("_names")
+    others = [c for c in rounds.columns if c != names]
+    names = F.col(names)
     pairs = F.flatten(F.transform(names, lambda a, i: F.transform(
         F.slice(names, i + 2, F.greatest(F.size(names) - i - 1, F.lit(0))),
         lambda b: F.struct(a.alias("investor_a"), b.alias("investor_b")))))
-    return named.select(*rounds.columns, F.inline(pairs))
+    return rounds.select(*others, F.inline(pairs))
 
 
 def co_investor_pairs(funding_rounds: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Pairs of investors named together in at least ``min_shared`` rounds."""
-    return (_with_pairs(distinct_rounds(funding_rounds, ["investor_names"]))
-            .groupBy("investor_a", "investor_b").agg(F.count(F.lit(1)).alias("shared"))
+    """Pairs of investors named together in at least ``min_shared`` rounds.
+
+    Investors in fewer rounds can't be in such a pair and are left out before pairs are made.
+    """
+    named = investor_rounds(funding_rounds)
+    often = named.groupBy("investor").agg(F.count(F.lit(1)).alias("rounds")).where(F.col("rounds") >= min_shared)
+    rounds = (named.join(often.select("investor"), "investor").groupBy("round_id")
+              .agg(F.array_sort(F.collect_list("investor")).alias("names")))
+    return (_with_pairs(rounds).groupBy("investor_a", "investor_b").agg(F.count(F.lit(1)).alias("shared"))
             .where(F.col("shared") >= min_shared))
 
 
@@ -66,6 +71,7 @@ def investor_pair_growth(funding_rounds: DataFrame, first_year: int = 2025, seco
     year = F.year("announced_on")
     rounds = distinct_rounds(funding_rounds.where(year.isin(first_year, second_year)),
                              ["announced_on", "investor_names"])
+    rounds = rounds.select("announced_on", F.explode(F.array(F.array_sort(investor_list("investor_names")))).alias("names"))
     counts = (_with_pairs(rounds).groupBy("investor_a", "investor_b")
               .agg(F.count_if(year == first_year).alias("rounds_first"),
                    F.count_if(year == second_year).alias("rounds_second"))
