@@ -25,9 +25,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_investors_by_year(funding_rounds: DataFrame) -> DataFrame:
     """Estimated distinct investors named in each announcement year's rounds."""
-    rounds = (distinct_rounds(funding_rounds, ["announced_on", "investor_names"])
-              .where(F.col("announced_on").isNotNull()))
-    pairs = rounds.select(F.year("announced_on").alias("year"),
+    # Copies of a round name the same investors, so they change no distinct count.
+    pairs = funding_rounds.where(F.col("announced_on").isNotNull()).select(F.year("announced_on").alias("year"),
                           F.explode(investor_list("investor_names")).alias("investor"))
     return (pairs.groupBy("year")
             .agg(F.approx_count_distinct("investor", DISTINCT_RSD).cast("double")
@@ -63,13 +62,13 @@ def _misra_gries(counters: int):
 
 
 def approx_heavy_investors(funding_rounds: DataFrame, share: float = 0.005,
-                           slack: float = 0.004, counters: int = 20_000) -> DataFrame:
+                           slack: float = 0.004, counters: int = 50_000) -> DataFrame:
     """Investors named in at least ``share`` of all rounds, with estimated counts.
 
-    Misra-Gries under-counts by at most R / (counters + 1) for R rounds, so
-    with 20,000 counters every investor at ``share`` is listed (cut-off
-    halfway between ``slack`` and ``share``), none below ``slack`` is, and
-    the estimates are within 1.25% of the true counts.
+    Misra-Gries under-counts by at most N / (counters + 1) for N names in all
+    rounds.  With 50,000 counters and up to five names a round, every investor at
+    ``share`` is listed (cut-off halfway between ``slack`` and ``share``), none
+    below ``slack`` is, and the estimates are within 2% of the true counts.
     """
     pairs = round_investors(distinct_rounds(funding_rounds, ["investor_names"]))
     total_rounds = distinct_rounds(funding_rounds, []).count()
