@@ -19,11 +19,19 @@ from stakeflow.sources import tables
 from stakeflow.sources.sinks import publish, read_published
 
 
-def load_org_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed profile rows from the organisation feed (permissive read)."""
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return orgs.load_org_profiles(tables.org_feed(spark, data_dir))
 
 
+def load_org_profiles(spark: SparkSession, data_dir: str, malformed_root: str | None = None) -> DataFrame:
+    """Typed profile rows from the organisation feed (permissive read).
+
+    Lines that are no JSON object are published under ``malformed_root``, with their id and source file.
+    """
+    publish(orgs.malformed_org_lines(tables.org_feed(spark, data_dir)), malformed_root or job_dir(spark, "malformed_org_lines"))
+    return _profiles(spark, data_dir)
+
+
 def validate_org_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines a strict read would reject, with reason and field."""
     return orgs.validate_org_feed(tables.org_feed(spark, data_dir))
@@ -39,7 +47,7 @@ def enriched_portfolio(spark: SparkSession, data_dir: str,
     """The enrichment result as a lazy plan (not written)."""
     return enrichment.enrich_latest(
         tables.staged_holdings(spark, data_dir), tables.funding_rounds(spark, data_dir),
-        load_org_profiles(spark, data_dir), tables.staged_funds(spark, data_dir), options)
+        _profiles(spark, data_dir), tables.staged_funds(spark, data_dir), options)
 
 
 def enrich_portfolio(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -62,24 +70,24 @@ def enrich_portfolio_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_org_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per exact company name with a fixed tie-break and line count."""
-    return portfolio.dedup_org_profiles(load_org_profiles(spark, data_dir))
+    return portfolio.dedup_org_profiles(_profiles(spark, data_dir))
 
 
 def org_profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled share of each profile field over deduplicated profiles."""
-    return portfolio.org_profile_completeness(load_org_profiles(spark, data_dir))
+    return portfolio.org_profile_completeness(_profiles(spark, data_dir))
 
 
 def employee_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio companies by employee band of their profile."""
     return portfolio.employee_band_distribution(tables.staged_holdings(spark, data_dir),
-                                                load_org_profiles(spark, data_dir))
+                                                _profiles(spark, data_dir))
 
 
 def funding_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile funding totals against the sums of portfolio companies' rounds."""
     return portfolio.funding_total_reconciliation(tables.staged_holdings(spark, data_dir),
-                                                  load_org_profiles(spark, data_dir),
+                                                  _profiles(spark, data_dir),
                                                   tables.funding_rounds(spark, data_dir))
 
 
@@ -231,9 +239,13 @@ def holdings_history(spark: SparkSession, data_dir: str, table_root: str | None
     return holdings.holdings_history(tables.staged_holdings(spark, data_dir), root)
 
 
-def upsert_holdings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdings snapshot after merging every crawl in order."""
-    return holdings.upsert_holdings_snapshot(tables.staged_holdings(spark, data_dir))
+def upsert_holdings_snapshot(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Holdings snapshot after merging every crawl in order.
+
+    With ``table_root`` the snapshot is kept there, and later calls only merge new crawls.
+    """
+    root = table_root or f"{job_dir(spark, 'upsert_holdings_snapshot')}/{run_id()}"
+    return holdings.upsert_holdings_snapshot(tables.staged_holdings(spark, data_dir), root)
 
 
 def listing_changes_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +282,7 @@ def company_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company name variants grouped into entities."""
     return portfolio.company_entity_resolution(tables.staged_holdings(spark, data_dir),
                                                tables.funding_rounds(spark, data_dir),
-                                               load_org_profiles(spark, data_dir))
+                                               _profiles(spark, data_dir))
 
 
 def investment_type_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +360,7 @@ def portfolio_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from stakeflow.plans.common import latest_funds
     fr = tables.funding_rounds(spark, data_dir)
     round_names = fr.select("company_name").where(F.col("company_name").isNotNull()).distinct()
-    org_names = (load_org_profiles(spark, data_dir).select("company_name")
+    org_names = (_profiles(spark, data_dir).select("company_name")
                  .where(F.col("company_name").isNotNull()).distinct())
     fund_names = latest_funds(tables.staged_funds(spark, data_dir)).select("fund").distinct()
     return enrichment.control_totals(enriched_portfolio(spark, data_dir), round_names, org_names, fund_names)
@@ -406,7 +418,7 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, reuse_staged: bool = F
     enriched = enrichment.enrich(holdings_rows,
                                  tables.funding_rounds(spark, data_dir).select(
                                      "company_name", *enrichment.ROUND_FIELDS),
-                                 load_org_profiles(spark, data_dir), fund_rows)
+                                 _profiles(spark, data_dir), fund_rows)
     publish(enrichment.ordered_for_write(enriched), f"{root}/output")
     return read_published(spark, f"{root}/output")
 
@@ -428,7 +440,7 @@ def upsert_enriched_portfolio(spark: SparkSession, data_dir: str, cutoff: str =
     first = fr.where(F.col("ingested_at") < cut)
     second = fr.where(F.col("ingested_at") >= cut)
     sh = tables.staged_holdings(spark, data_dir)
-    enrichment.enrich_latest(sh, first, load_org_profiles(spark, data_dir),
+    enrichment.enrich_latest(sh, first, _profiles(spark, data_dir),
                              tables.staged_funds(spark, data_dir)).write.parquet(f"{root}/base")
     table = spark.read.parquet(f"{root}/base")
     counts = holding_key_rows(latest_holdings(sh).drop("listing"), payload=(), count_as="_n")
@@ -441,31 +453,31 @@ def enriched_portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys added, removed or changed between the enrichments of the last two crawls."""
     return portfolio_changes.enriched_portfolio_changes(
         tables.staged_holdings(spark, data_dir), tables.funding_rounds(spark, data_dir),
-        load_org_profiles(spark, data_dir), tables.staged_funds(spark, data_dir))
+        _profiles(spark, data_dir), tables.staged_funds(spark, data_dir))
 
 
 # -- models and similarity ------------------------------------------------
 
 def similar_outside_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Investment leads: companies never held that describe themselves like current holdings."""
-    return leads.similar_outside_companies(tables.staged_holdings(spark, data_dir), load_org_profiles(spark, data_dir))
+    return leads.similar_outside_companies(tables.staged_holdings(spark, data_dir), _profiles(spark, data_dir))
 
 
 def near_duplicate_org_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile lines whose descriptions are near copies (Jaccard of word 3-shingles)."""
-    return learning.near_duplicate_org_descriptions(load_org_profiles(spark, data_dir))
+    return learning.near_duplicate_org_descriptions(_profiles(spark, data_dir))
 
 
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector predicted from profile text, trained on portfolio companies."""
     return learning.sector_classifier(tables.staged_holdings(spark, data_dir),
-                                      load_org_profiles(spark, data_dir))
+                                      _profiles(spark, data_dir))
 
 
 def round_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted raised amount for rounds without one."""
     return learning.round_amount_imputation(tables.funding_rounds(spark, data_dir),
-                                            load_org_profiles(spark, data_dir))
+                                            _profiles(spark, data_dir))
 
 
 def exit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

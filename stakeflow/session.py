@@ -17,12 +17,15 @@ from pyspark.sql import SparkSession
 # Settings every job is written for: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed join partitions, and
 # converts a shuffle join to a broadcast only when a side is measured small.
+# Streams keep their state on disk, not in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

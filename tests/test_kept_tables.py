@@ -10,7 +10,8 @@ import pytest
 
 from stakeflow import jobs
 from stakeflow.plans.extraction import DEFAULT_SITE
-from stakeflow.plans.holdings import holdings_history, merge_crawls
+from stakeflow.plans.holdings import (holdings_history, listing_changes_between_crawls, merge_crawls, merge_into_snapshot,
+                                      upsert_holdings_snapshot)
 from stakeflow.sources.sinks import published_parts
 
 CRAWLS = [dt.date(2026, month, 1) for month in (3, 6, 9, 12)]
@@ -53,6 +54,57 @@ def test_history_takes_up_new_crawls_only(spark, tmp_path):
     assert sorted(map(tuple, holdings_history(staged, root).collect()), key=str) == _spells(rows)
 
 
+def _listed(seed):
+    """Random rows of the crawls, with repeated rows and missing names."""
+    rng = random.Random(seed)
+    rows = [(name, fund, listing, rng.choice(["Tech", "Health", None]), rng.choice([" Norway", "Finland ", None]), crawl)
+            for crawl in CRAWLS for name in ("A", "B", "C", "D", "E", None) for fund in ("F", "G", None)
+            for listing in ("current", "divested", "current") if rng.random() < 0.4]
+    return rows + rows[::4]
+
+
+LISTED = "company_name string, fund string, listing string, sector string, country string, crawl_date date"
+
+
+def _snapshot(rows):
+    found = []
+    for pair in {r[:2] for r in rows if r[0] and r[1]}:
+        mine = [r for r in rows if r[:2] == pair]
+        last = max(r[5] for r in mine)
+        now = [r for r in mine if r[5] == last]
+        found.append((*pair, "divested" if any(r[2] == "divested" for r in now) else "current",
+                      min((r[3] for r in now if r[3]), default=None), min((r[4].strip() for r in now if r[4]), default=None),
+                      min(r[5] for r in mine), last, last == max(r[5] for r in rows)))
+    return sorted(found, key=str)
+
+
+def test_snapshot_takes_up_new_crawls_only(spark, tmp_path):
+    rows, root = _listed(4), str(tmp_path / "table")
+    staged = spark.createDataFrame(rows, LISTED)
+    early = upsert_holdings_snapshot(staged.where("crawl_date < '2026-09-01'"), root)
+    assert sorted(map(tuple, early.collect()), key=str) == _snapshot([r for r in rows if r[5] < CRAWLS[2]])
+    assert merge_into_snapshot(staged, root) == CRAWLS[2:]
+    assert merge_into_snapshot(staged, root) == []
+    assert sorted(map(tuple, upsert_holdings_snapshot(staged, root).collect()), key=str) == _snapshot(rows)
+    assert upsert_holdings_snapshot(staged.limit(0), str(tmp_path / "empty")).count() == 0
+
+
+def test_changes_between_crawls(spark):
+    rows, expected = _listed(5), []
+    for before, now in zip(CRAWLS, CRAWLS[1:]):
+        for pair in {r[:2] for r in rows if r[0] and r[1]}:
+            old, new = ({r[2] for r in rows if r[:2] == pair and r[5] == crawl} for crawl in (before, now))
+            if new and not old:
+                expected.append((now, *pair, "added"))
+            if old and not new:
+                expected.append((now, *pair, "removed"))
+            if "current" in old and "divested" in new and "current" not in new:
+                expected.append((now, *pair, "exited"))
+    found = listing_changes_between_crawls(spark.createDataFrame(rows, LISTED))
+    assert {c[3] for c in expected} == {"added", "removed", "exited"}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 @pytest.fixture
 def inputs(spark, tmp_path):
     """Two input folders, of which only the first has a page of funds."""
