@@ -17,6 +17,8 @@ from stakeflow.functions.timeutil import MICROS_PER_DAY, day_start_micros, utc_d
 from stakeflow.operators.windows import days_since_previous, running_total
 from stakeflow.plans.common import distinct_rounds
 
+PART_ROWS = 500_000       # rounds of a part in which copies are removed
+
 
 def dedup_funding_rounds(funding_rounds: DataFrame) -> DataFrame:
     """One row per round_id with its columns and the number of copies."""
@@ -113,9 +115,13 @@ def ingestion_volume_daily(funding_rounds: DataFrame, late_after_days: int = 30)
 def orphan_round_companies(funding_rounds: DataFrame, staged_holdings: DataFrame) -> DataFrame:
     """Round-feed companies never listed in any crawl, with counts and totals."""
     held = staged_holdings.select("company_name").where(F.col("company_name").isNotNull()).distinct()
-    rounds = (distinct_rounds(funding_rounds, ["company_name", "raised_amount_usd"])
-              .where(F.col("company_name").isNotNull())
-              .join(held, "company_name", "left_anti"))
+    outside = (funding_rounds.where(F.col("company_name").isNotNull())
+               .join(held, "company_name", "left_anti"))
+    # Copies are removed in parts of limited size, so that a task needs no more memory for a longer feed.
+    parts = max(int(funding_rounds.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-funding_rounds.count() // PART_ROWS))
+    rounds = distinct_rounds(outside.select("round_id", "company_name", "raised_amount_usd").repartition(parts, "round_id"),
+                             ["company_name", "raised_amount_usd"])
     return (rounds.groupBy("company_name")
             .agg(F.count(F.lit(1)).alias("rounds"),
                  F.sum("raised_amount_usd").cast("decimal(38,0)").alias("raised_total")))
