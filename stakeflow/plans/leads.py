@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeflow.functions.text import WS
 from stakeflow.plans.portfolio import dedup_org_profiles, portfolio_current_names
 
 LEADS = 10
-BLOCK = 2048          # companies of each side that one task compares
+BLOCK = 2048          # companies of each side that are compared at once
+HELD = 1 << 16        # portfolio companies that a task keeps in memory
+TASKS = 32            # among which small portfolios are spread
 WORDS = 512           # words that are compared at once
 # A word is compared as a whole column if it has more pairs in a block than this share of all.
 DENSE = 1 / 64
@@ -36,56 +42,101 @@ def word_vectors(profiles: DataFrame) -> DataFrame:
                           F.transform("terms.weight", lambda w: w / F.col("length")).alias("weights"))
 
 
-def _most_similar(table: pa.Table) -> pa.Table:
-    """The best outside companies of a block for each portfolio company of a block."""
-    table = table.combine_chunks()
-    outside = table["outside"].to_numpy()
-    rows = [np.flatnonzero(~outside), np.flatnonzero(outside)]
-    place = np.empty(len(outside), np.int64)
-    for side in rows:
-        place[side] = np.arange(len(side))
-    scores = np.zeros((len(rows[0]), len(rows[1])))
-    if not scores.size:
-        return pa.table({"company_name": pa.array([], pa.string()), "outside_company": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
-    words = table["words"].combine_chunks()
-    owner = np.repeat(np.arange(len(outside)), np.diff(words.offsets.to_numpy()))
-    word = np.unique(words.flatten().to_numpy(), return_inverse=True)[1]
-    weight = table["weights"].combine_chunks().flatten().to_numpy()
-    uses = [np.bincount(word[outside[owner] == side], minlength=word.max() + 1) for side in (False, True)]
+def _scores(inside: pa.Table, outside: pa.Table) -> np.ndarray:
+    """Similarity of each company of one block with each of the other."""
+    words = [table["words"].combine_chunks() for table in (inside, outside)]
+    weights = [table["weights"].combine_chunks().flatten().to_numpy() for table in (inside, outside)]
+    owners = [np.repeat(np.arange(len(w)), np.diff(w.offsets.to_numpy())) for w in words]
+    scores = np.zeros((len(inside), len(outside)))
+    flat = [w.flatten().to_numpy() for w in words]
+    word = np.unique(np.concatenate(flat), return_inverse=True)[1]
+    sides = word[:len(flat[0])], word[len(flat[0]):]
+    uses = [np.bincount(side, minlength=word.max() + 1) for side in sides]
     # Words found on both sides, the most common first; those with few pairs are added pair by pair.
     pairs = uses[0] * uses[1]
     order = np.argsort(-pairs)
     common = int((pairs > DENSE * scores.size).sum())
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    column = rank[word]
+    columns = [rank[side] for side in sides]
     for start in range(0, common, WORDS):
-        here = np.flatnonzero((column >= start) & (column < min(common, start + WORDS)))
-        blocks = [np.zeros((len(side), WORDS)) for side in rows]
-        for side, block in zip((False, True), blocks):
-            at = here[outside[owner[here]] == side]
-            block[place[owner[at]], column[at] - start] = weight[at]
+        blocks = []
+        for size, owner, column, weight in zip(scores.shape, owners, columns, weights):
+            here = np.flatnonzero((column >= start) & (column < min(common, start + WORDS)))
+            blocks.append(np.zeros((size, WORDS)))
+            blocks[-1][owner[here], column[here] - start] = weight[here]
         scores += blocks[0] @ blocks[1].T
-    rare = np.flatnonzero((column >= common) & (pairs[word] > 0))
-    rare = rare[np.argsort(column[rare], kind="stable")]
-    for group in np.split(rare, np.flatnonzero(np.diff(column[rare])) + 1) if len(rare) else []:
-        inside, others = group[~outside[owner[group]]], group[outside[owner[group]]]
-        scores[np.ix_(place[owner[inside]], place[owner[others]])] += np.outer(weight[inside], weight[others])
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :LEADS]
-    company = np.repeat(np.arange(len(rows[0])), best.shape[1])
-    found = scores[company, best.ravel()]
-    keep = found > 0
-    names = table["company_name"]
-    return pa.table({"company_name": names.take(rows[0][company[keep]]), "outside_company": names.take(rows[1][best.ravel()[keep]]),
-                     "similarity": found[keep]})
+    rare = []
+    for owner, column, weight, side in zip(owners, columns, weights, sides):
+        here = np.flatnonzero((column >= common) & (pairs[side] > 0))
+        here = here[np.argsort(column[here], kind="stable")]
+        rare.append([(owner[group], weight[group]) for group in np.split(here, np.flatnonzero(np.diff(column[here])) + 1) if len(group)])
+    for (ours, our_weight), (theirs, their_weight) in zip(*rare):
+        scores[np.ix_(ours, theirs)] += np.outer(our_weight, their_weight)
+    return scores
+
+
+def _one_sided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each batch, portfolio companies and outside ones in tables of their own."""
+    for batch in batches:
+        for side in (False, True):
+            table = pa.Table.from_batches([batch]).filter(pc.equal(batch["outside"], side))
+            if len(table):
+                yield table
+
+
+def _most_similar(block: int):
+    """The best outside companies of a task for each of its portfolio companies, which come first.
+
+    Portfolio companies are kept, outside ones are read block by block.
+    """
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Table]]:
+        for is_outside, group in groupby(_one_sided(batches), lambda table: table["outside"][0].as_py()):
+            rows = []
+            for table in group:
+                rows.append(table)
+                if sum(map(len, rows)) >= block:
+                    table = pa.concat_tables(rows)
+                    full = len(table) // block * block
+                    yield from ((is_outside, table.slice(at, block)) for at in range(0, full, block))
+                    rows = [table.slice(full)]
+            if sum(map(len, rows)):
+                yield is_outside, pa.concat_tables(rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for is_outside, table in blocks(batches):
+            if not is_outside:
+                held.append([table, np.zeros((len(table), 0)), np.empty((len(table), 0), object)])
+                continue
+            names = table["company_name"].to_numpy()
+            for kept in held:
+                scores = _scores(kept[0], table)
+                best = np.argpartition(-scores, min(LEADS, len(names)) - 1, axis=1)[:, :LEADS]
+                found = np.hstack([kept[1], np.take_along_axis(scores, best, 1)])
+                companies = np.hstack([kept[2], names[best]])
+                best = np.argsort(-found, axis=1, kind="stable")[:, :LEADS]
+                kept[1:] = np.take_along_axis(found, best, 1), np.take_along_axis(companies, best, 1)
+        for table, found, companies in held:
+            company, at = np.nonzero(found > 0)
+            yield pa.RecordBatch.from_arrays(
+                [table["company_name"].combine_chunks().take(pa.array(company)), pa.array(companies[company, at], pa.string()), pa.array(found[company, at])],
+                names=["company_name", "outside_company", "similarity"])
+    return run
+
+
+def _parts(inside: int, outside: int) -> tuple[int, int]:
+    """Into how many parts both sides are cut; each pair of parts is a task, so a company is sent once per part of the other side."""
+    ours = -(-inside // HELD)
+    return ours, min(-(-outside // BLOCK), max(-(-TASKS // max(ours, 1)), -(-outside // (8 * HELD))))
 
 
 def similar_outside_companies(staged_holdings: DataFrame, org_profiles: DataFrame) -> DataFrame:
     """For each current portfolio company, the ten companies never held whose descriptions are most similar.
 
-    Similarity is the cosine of the word vectors.  Both sides are cut into blocks, and each
-    pair of blocks is compared in a task that returns only the best ten per company, so no table of
-    pairs arises.  Returns (company_name, rank, outside_company, similarity); a company without a
+    Similarity is the cosine of the word vectors.  Both sides are cut into a few large parts, and each
+    pair of parts is compared in a task that returns only the best ten per company, so no table of
+    pairs arises.  A task holds its portfolio companies and reads the outside ones in blocks.  Returns (company_name, rank, outside_company, similarity); a company without a
     described counterpart has no rows.
     """
     profiles = dedup_org_profiles(org_profiles).where("description is not null").select("company_name", "description")
@@ -93,16 +144,20 @@ def similar_outside_companies(staged_holdings: DataFrame, org_profiles: DataFram
     held = staged_holdings.select("company_name").distinct()
     inside = vectors.join(portfolio_current_names(staged_holdings), "company_name", "left_semi")
     outside = vectors.join(held, "company_name", "left_anti")
-    counts = [-(-side.count() // BLOCK) for side in (inside, outside)]
-    if not all(counts):
+    ours, theirs = _parts(inside.count(), outside.count())
+    if not ours * theirs:
         return vectors.sparkSession.createDataFrame([], "company_name string, rank int, outside_company string, similarity double")
 
-    def blocks(side: DataFrame, own: str, count: int, other: str, others: int, is_outside: bool) -> DataFrame:
-        return side.select("company_name", "words", "weights", F.lit(is_outside).alias("outside"),
-                           F.pmod(F.xxhash64("company_name"), F.lit(count)).alias(own),
-                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))).alias(other))
-    both = blocks(inside, "i", counts[0], "j", counts[1], False).unionByName(blocks(outside, "j", counts[1], "i", counts[0], True))
-    best = both.groupBy("i", "j").applyInArrow(_most_similar, "company_name string, outside_company string, similarity double")
+    def part(count: int) -> Column:
+        return F.pmod(F.xxhash64("company_name"), F.lit(count)).cast("int")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    columns = ["company_name", "words", "weights"]
+    both = (inside.select(*columns, F.lit(False).alias("outside"), part(ours).alias("i"), every(theirs).alias("j"))
+            .unionByName(outside.select(*columns, F.lit(True).alias("outside"), every(ours).alias("i"), part(theirs).alias("j"))))
+    tasks = both.repartitionById(ours * theirs, F.col("i") * theirs + F.col("j")).sortWithinPartitions("outside")
+    best = tasks.select(*columns, "outside").mapInArrow(_most_similar(BLOCK), "company_name string, outside_company string, similarity double")
     order = Window.partitionBy("company_name").orderBy(F.desc("similarity"), "outside_company")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADS)
             .select("company_name", "rank", "outside_company", "similarity"))

@@ -51,6 +51,7 @@ def _cosines(texts):
 @pytest.mark.parametrize("block, dense", [(2048, 1 / 64), (7, 0.3), (7, 2)])
 def test_leads_equal_all_cosines(spark, monkeypatch, block, dense):
     monkeypatch.setattr(leads, "BLOCK", block)
+    monkeypatch.setattr(leads, "HELD", 2 * block)
     monkeypatch.setattr(leads, "DENSE", dense)
     monkeypatch.setattr(leads, "WORDS", 4)
     rng = random.Random(5)
@@ -75,6 +76,14 @@ def test_leads_equal_all_cosines(spark, monkeypatch, block, dense):
         assert r["similarity"] == pytest.approx(cosine(r["company_name"], r["outside_company"]), rel=1e-9)
 
 
+def test_companies_are_sent_to_few_tasks():
+    def sent(inside, outside):
+        ours, theirs = leads._parts(inside, outside)
+        return inside * theirs + outside * ours
+    assert sent(300_000, 1_200_000) <= 10 * sent(30_000, 120_000)
+    assert leads._parts(0, 5)[0] == 0 and leads._parts(5, 0)[1] == 0 and leads._parts(5, 5) == (1, 1)
+
+
 def test_no_leads_without_profiles(spark):
     assert leads.similar_outside_companies(spark.createDataFrame([], HOLDING), _profiles(spark, [("a", "b")])).collect() == []
 
