@@ -1,44 +1,5 @@
 """Intermediate tables in the shared folder."""
 
-from __future__ import annotations
+from stakeflow.sources.stored import stored, stored_by
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from stakeflow.session import shared_dir
-
-
-def stored(table: DataFrame) -> DataFrame:
-    """Write a table as Parquet to the shared folder and read it from there.
-
-    Like a checkpoint it cuts the lineage and survives lost executors, but it
-    is compressed and column-wise.  It goes when the Spark application ends.
-    """
-    spark = table.sparkSession
-    path = _new_folder(spark)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
-def stored_by(table: DataFrame, key: str) -> DataFrame:
-    """Like ``stored``, in buckets by ``key``, so that joins on it don't shuffle the table again.
-
-    The table is known to the catalog only while it is written; its files stay.
-    """
-    spark = table.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"stored_{uuid.uuid4().hex}"
-    (table.repartition(buckets, key).write.bucketBy(buckets, key).format("parquet")
-     .option("path", _new_folder(spark)).saveAsTable(name))
-    read = spark.table(name)
-    read.schema     # resolves the files before the name goes
-    spark.sql(f"DROP TABLE {name}")
-    return read
-
-
-def _new_folder(spark: SparkSession) -> str:
-    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return path
+__all__ = ["stored", "stored_by"]

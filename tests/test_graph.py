@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from stakeflow.operators import graph
 from stakeflow.operators.graph import connected_components, link_components, weighted_pagerank
+from stakeflow.sources.stored import stored_by
 
 
 def test_long_chain_is_one_component(spark):
@@ -26,3 +28,30 @@ def test_pagerank_sums_to_one_and_is_symmetric(spark):
         spark.createDataFrame(rows, "item string, group long")).collect()}
     assert abs(sum(ranks.values()) - 1) < 1e-9
     assert abs(ranks["a"] - ranks["c"]) < 1e-9 and ranks["b"] > ranks["a"]
+
+
+def test_pagerank_of_small_and_large_groups(spark):
+    groups = ["ab", "ab", "bc", "abcdefg", "efghij", "k", "a", "cdefg", "mn"]
+    items = sorted(set("".join(groups)))
+    weight = {(a, b): sum(a in g and b in g for g in groups) for a in items for b in items if a != b}
+    total = {a: sum(weight[a, b] for b in items if b != a) for a in items}
+    want = dict.fromkeys(items, 1 / len(items))
+    for _ in range(300):
+        lost = sum(want[a] for a in items if not total[a])
+        want = {a: 0.15 / len(items) + 0.85 * (lost / len(items) + sum(
+            want[b] * weight[b, a] / total[b] for b in items if b != a and total[b])) for a in items}
+    rows = [(item, g) for g, members in enumerate(groups) for item in members]
+    got = {r["item"]: r["rank"] for r in weighted_pagerank(spark.createDataFrame(rows, "item string, group long")).collect()}
+    assert set(got) == set(want) and all(abs(got[a] - want[a]) < 1e-9 for a in items)
+
+
+def test_pagerank_steps_read_each_pair_once(spark, monkeypatch):
+    kept = []
+
+    def counted(table, key):
+        kept.append(stored_by(table, key))
+        return kept[-1]
+    monkeypatch.setattr(graph, "stored_by", counted, raising=False)
+    rows = [("a", g) for g in range(50)] + [(item, g) for g in range(50, 90) for item in "ab"]
+    weighted_pagerank(spark.createDataFrame(rows, "item string, group long"))
+    assert [sorted(map(tuple, table.collect())) for table in kept] == [[("a", "b", 40), ("b", "a", 40)]]
