@@ -66,3 +66,22 @@ def test_products_beyond_64_bits(spark):
 
 def test_no_texts(spark):
     assert mining.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_few_tasks_describe_a_phrase(spark, monkeypatch):
+    """A phrase in every task is looked for in some; one that these lack is found in the end."""
+    described = []
+    monkeypatch.setattr(mining, "DESCRIBERS", 2, raising=False)
+    found = mining._described
+
+    def noted(*args):
+        described.append(args)
+        return found(*args)
+    monkeypatch.setattr(mining, "_described", noted)
+    docs = spark.createDataFrame([("big apple pie", "en")] * 400 + [("rare find", "en")] * 40, "text string, lang string").coalesce(1)
+    docs = docs.repartitionByRange(40, "text").union(docs.repartition(20))
+    got = {r["phrase"]: r["a"] for r in mining.collocations(docs, least=10).collect()}
+    assert got == {"big apple pie": 800, "rare find": 80}
+    longest, wanted, share = described[0]
+    texts = docs.select("lang", "text")
+    assert texts.mapInArrow(found(longest, wanted, share), mining._PHRASES).count() < texts.mapInArrow(found(longest, wanted, 1.0), mining._PHRASES).count() / 2
