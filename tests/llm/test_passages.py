@@ -45,3 +45,10 @@ def test_removal_matches_brute_force(spark):
     found = remove_repeats(docs, length=LENGTH, gram=12).collect()
     assert sorted((tuple(r) for r in found), key=str) == _expected(rows)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_text_that_is_left(spark):
+    shared = "é" + "".join(chr(97 + i * i % 23) for i in range(60))
+    docs = spark.createDataFrame([(1, "one " + shared), (2, shared + " two"), (3, "three"), (4, None)], "doc_id long, text string")
+    found = remove_repeats(docs, length=LENGTH, gram=12, with_text=True).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: "one ", 2: " two", 3: "three", 4: ""}
