@@ -1,5 +1,5 @@
 """Intermediate tables in the shared folder."""
 
-from stakeflow.sources.stored import stored, stored_by
+from stakeflow.sources.stored import shuffles_removed, stored, stored_by
 
-__all__ = ["stored", "stored_by"]
+__all__ = ["shuffles_removed", "stored", "stored_by"]

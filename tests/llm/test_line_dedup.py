@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stakeflow.llm import line_dedup
 from stakeflow.llm.line_dedup import similar_lines, without_lines
 
 
@@ -71,3 +75,44 @@ def test_odd_rows(spark):
     found = sorted(((r.doc_id, r.removed) for r in similar_lines(docs).collect()), key=str)
     assert found == [(2, []), (2, []), (5, [0]), (None, [0])]
     assert similar_lines(docs.limit(0)).count() == 0
+
+
+def _shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle")}
+
+
+def test_no_shuffle_files_stay_while_the_result_is_prepared(spark):
+    before = _shuffle_files(spark)
+    rows = [(i, f"one two three four five six seven {i % 7}\nline {i % 5}") for i in range(60)]
+    found = similar_lines(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    for _ in range(50):
+        left = _shuffle_files(spark) - before
+        if not left:
+            break
+        time.sleep(0.2)         # Spark removes them in the background
+    assert not left
+    assert found.count() == found.count() == 60
+
+
+def test_shared_tokens_are_found_whatever_a_task_holds(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = np.empty(6000, line_dedup._PREFIX)
+    rows["band"] = np.where(rng.random(6000) < 0.3, rng.integers(0, 4, 6000), rng.integers(4, 9000, 6000))
+    rows["id"] = rng.integers(0, 3000, 6000)
+    rows["n"], rows["pos"] = 5 + rows["id"] % 40, rows["id"] % 5
+    batches = [pa.record_batch([pa.array([part.tobytes()], pa.binary())], names=["rows"]) for part in np.array_split(rows, 40)]
+    bands = {}
+    for row in rows.tolist():
+        bands.setdefault(row[2], set()).add(row)
+    expected = set()
+    for group in bands.values():
+        for a in group:
+            most = [min(a[3], b[3]) + min(a[1] - a[3], b[1] - b[3]) for b in group if b != a]
+            sizes = [a[1] + b[1] for b in group if b != a]
+            if len(group) > line_dedup.SMALL or any(180 * m >= 80 * n for m, n in zip(most, sizes)):
+                expected.add(a)
+    for held in (1 << 20, 500):
+        monkeypatch.setattr(line_dedup, "HELD_ROWS", held)
+        found = {tuple(r.values()) for b in line_dedup._shared_keys(80)(iter(batches)) for r in b.to_pylist()}
+        assert found == expected
