Strict JSON reading: parse each line and convert each value once

Symptom: load_feed_files spent most of its CPU time on the stage that parses the round lines.
Evidence: The plan parsed each line twice and converted dates and amounts in the filter that checks them and again in the projection. That stage took 104 s of JVM CPU for 2.2 million rounds.
Fix: Values are converted in one projection. The check then looks only at the results; unreadable lines and values still stop the load.
Effect: at 1 GB of input CPU 2017 -> 1431 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10510 -> 6768 s, shuffle 16.55 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 18.95 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1921 -> 1476 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -82,17 +82,18 @@ def read_strictly(objects: DataFrame, fields: Sequence[tuple[str, str]], text_co
     """
     value = F.col("_value")
     read = {name: JsonField(value, name) for name, _ in fields}
-
-    def failed(problem: str) -> Column:
-        text = F.coalesce(F.left(text_col, F.lit(200)), F.lit("null"))
-        return F.raise_error(F.concat(F.lit(f"{problem}: "), text)).cast("boolean")
-
-    check = F.when(~is_object(value, F.col(text_col)), failed("not one complete JSON object"))
+    others = [F.col(c) for c in objects.columns if c != text_col]
+    problem = F.when(~is_object(value, F.col("_text")), F.lit("not one complete JSON object"))
     for name, dtype in fields:
         if dtype != "string":       # every value has a text
-            check = check.when(read[name].present & typed(read[name], dtype).isNull(), failed(f"{name} does not convert"))
-    others = [c for c in objects.columns if c != text_col]
-    # Conditions move below a projection but not below an explode, so each text is parsed only once.
-    return (objects.select("*", F.explode(F.array(parsed_value(F.col(text_col)))).alias("_value"))
-            .where(check.otherwise(True))
-            .select(*(typed(read[name], dtype).cast(dtype).alias(name) for name, dtype in fields), *others))
+            problem = problem.when(read[name].present & F.col(name).isNull(), F.lit(f"{name} does not convert"))
+    text = F.coalesce(F.left("_text", F.lit(200)), F.lit("null"))
+    failed = F.raise_error(F.concat("_problem", F.lit(": "), text)).cast("boolean")
+
+    parsed = objects.select(*others, F.col(text_col).alias("_text"), parsed_value(F.col(text_col)).alias("_value"))
+    values = parsed.select("*", *(typed(read[name], dtype).cast(dtype).alias(name) for name, dtype in fields))
+    # Conditions move below a projection, where they repeat its work, but not below an explode.  So each text is
+    # parsed and each value converted only once.
+    return (values.select("*", F.explode(F.array(problem)).alias("_problem"))
+            .where(F.when(F.col("_problem").isNotNull(), failed).otherwise(True))
+            .select(*(name for name, _ in fields), *others))

@@ -56,6 +56,15 @@ def test_one_damaged_round_stops_the_load(spark, tmp_path, line):
         feed_files.read_rounds(spark, rounds).count()
 
 
+def test_each_text_is_parsed_and_each_value_converted_once(spark, tmp_path):
+    rounds = _write(tmp_path / "rounds", *map(json.dumps, GOOD))
+    plan = feed_files.read_rounds(spark, rounds)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    for work in ("parseJson", "try_to_date", "try_cast"):
+        steps = [step for step in plan if work in step]
+        # A projection evaluates an expression that it uses in several places only once.
+        assert len(steps) == 1 and "Project" in steps[0], work
+
+
 def _stage(root, crawl, listing, text):
     folder = root / f"crawl_date={crawl}" / f"listing={listing}"
     folder.mkdir(parents=True)
